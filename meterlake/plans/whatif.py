@@ -11,6 +11,7 @@ the history is shuffled once whatever the number of scenarios.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ from meterlake.operators import balance
 from meterlake.operators.counters import counter_deltas
 from meterlake.schemas import default_scenarios
 
+# The same totals by plain sequential recursion in SQL, for checking the
+# parallel scan against an independent algorithm on another engine.
+SCENARIO_TOTALS_SQL = (Path(__file__).parent / "scenario_totals.sql").read_text()
+
 TOTAL_COLUMNS = [
     "total_import_kwh",
     "total_export_kwh",
