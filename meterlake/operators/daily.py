@@ -74,7 +74,8 @@ def _power_aggs() -> list[Column]:
     return [
         F.max(p).alias("peak_power_w"),
         F.min(p).alias("min_power_w"),
-        F.avg(p).cast("double").alias("mean_power_w"),
+        # Exact decimal sum over the count, divided once in double precision.
+        F.try_divide(F.sum(p).cast("double"), F.count(p)).alias("mean_power_w"),
         F.count(F.lit(1)).alias("readings"),
         F.count(p).alias("power_readings"),
     ]
