@@ -42,6 +42,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numeric import int_div, round_div_half_away, wh_to_kwh
+from meterlake.session import new_work_dir
 
 IMPORT_DEN = 10000
 
@@ -200,10 +201,41 @@ def _chunk_starts(chunks: DataFrame, fanout: int, levels: int) -> DataFrame:
     return starts.withColumnRenamed("idx", "chunk")
 
 
+def written_leaves(intervals: DataFrame, chunk_rows: int) -> DataFrame:
+    """The leaf chunks, written once to the shared work folder and read back.
+
+    Both passes of the scan (summaries, then the final fold) read these
+    chunks, so they are computed once; the written table also cuts the
+    lineage, so a lost executor re-reads chunks instead of recomputing the
+    counter steps from the raw history.
+    """
+    spark = intervals.sparkSession
+    path = new_work_dir(spark, "balance-chunks")
+    _leaf_chunks(intervals, chunk_rows).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def levels_needed(leaves: DataFrame, fanout: int) -> int:
+    """Tree levels so that no window holds more than ``fanout`` summaries.
+
+    One aggregate over the chunk table returns a single number to the
+    driver: the largest number of chunks of any meter.
+    """
+    most = leaves.groupBy("meter_id").agg(F.max("chunk").alias("c")).agg(F.max("c")).first()[0]
+    chunks = 0 if most is None else most + 1
+    levels = 0
+    while chunks > fanout:
+        chunks = -(-chunks // fanout)
+        levels += 1
+    return levels
+
+
 def _chunks_with_starts(
-    intervals: DataFrame, scenarios: DataFrame, chunk_rows: int, fanout: int, levels: int
+    intervals: DataFrame, scenarios: DataFrame, chunk_rows: int, fanout: int, levels: int | None
 ) -> DataFrame:
-    leaves = _leaf_chunks(intervals, chunk_rows)
+    leaves = written_leaves(intervals, chunk_rows)
+    if levels is None:
+        levels = levels_needed(leaves, fanout)
     scen = _broadcast_scenarios(scenarios)
     paired = leaves.crossJoin(scen).select(
         "meter_id",
@@ -240,7 +272,7 @@ def scenario_totals(
     scenarios: DataFrame,
     chunk_rows: int = 512,
     fanout: int = 256,
-    levels: int = 2,
+    levels: int | None = None,
 ) -> DataFrame:
     """Per meter and scenario: totals, grid flows and savings over all intervals.
 
@@ -299,7 +331,7 @@ def balance_steps(
     scenarios: DataFrame,
     chunk_rows: int = 128,
     fanout: int = 256,
-    levels: int = 2,
+    levels: int | None = None,
 ) -> DataFrame:
     """Exact state after every reading, per meter and scenario, in scan units.
 

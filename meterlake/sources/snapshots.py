@@ -58,7 +58,9 @@ def parse_payload(snapshots: DataFrame) -> DataFrame:
     raw field is NULL.
     """
     j = F.from_json(F.col("payload"), RAW_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    df = snapshots.withColumn("_j", j)
+    # Parsed once per row: a one-element generator keeps the optimizer from
+    # inlining the parse into every one of the many field reads below.
+    df = snapshots.select("*", F.explode(F.array(j)).alias("_j"))
     parsed = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull() & F.col("payload").isNotNull()
     return df.withColumn("parsed", parsed).withColumn(
         "_raw", F.when(F.col("parsed"), F.col("_j"))

@@ -52,6 +52,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def _for_write(df: DataFrame, partition: str) -> DataFrame:
+    """Rows grouped for a partitioned write: few files per partition value.
+
+    The rebalance hint lets adaptive execution split a very large partition
+    value over several tasks and merge small ones, so a busy day never lands
+    in one task and a quiet table does not become thousands of tiny files.
+    """
+    return df.hint("rebalance", partition)
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition: str) -> None:
     """Creates an empty partitioned table at ``path`` unless something is there already."""
     spark.createDataFrame([], schema).write.mode("ignore").partitionBy(partition).parquet(path)
@@ -64,7 +74,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def create_copy(spark: SparkSession, source: DataFrame, path: str, schema: T.StructType, partition: str) -> str:
     """Writes ``source`` as a new partitioned table at ``path`` and returns the path."""
-    conform(source, schema).write.mode("errorifexists").partitionBy(partition).parquet(path)
+    _for_write(conform(source, schema), partition).write.mode("errorifexists").partitionBy(partition).parquet(path)
     return path
 
 
@@ -90,16 +100,15 @@ def keyed_replace(
         return 0
     old = read_table(spark, path, schema).where(F.col(partition).isin(touched))
     staging = new_work_dir(spark, "stage")
-    batch.write.partitionBy(partition).parquet(staging)
+    _for_write(batch, partition).write.partitionBy(partition).parquet(staging)
     staged = read_table(spark, staging, schema)
     collides = old.select(*key).join(staged.select(*key), key, "left_semi").limit(1).count() > 0
     if not collides:
         staged.write.mode("append").partitionBy(partition).parquet(path)
         return len(touched)
     merged_path = new_work_dir(spark, "merge")
-    old.join(staged.select(*key), key, "left_anti").unionByName(staged).write.partitionBy(partition).parquet(
-        merged_path
-    )
+    merged = old.join(staged.select(*key), key, "left_anti").unionByName(staged)
+    _for_write(merged, partition).write.partitionBy(partition).parquet(merged_path)
     (
         read_table(spark, merged_path, schema)
         .write.mode("overwrite")
@@ -122,7 +131,7 @@ def append_new_keys(
     existing = read_table(spark, path, schema).select(*key)
     fresh = conform(rows, schema).join(existing, key, "left_anti")
     staging = new_work_dir(spark, "stage")
-    fresh.write.partitionBy(partition).parquet(staging)
+    _for_write(fresh, partition).write.partitionBy(partition).parquet(staging)
     read_table(spark, staging, schema).write.mode("append").partitionBy(partition).parquet(path)
 
 
