@@ -166,11 +166,13 @@ def _chunk_summary(steps: Column, cap: Column) -> Column:
     return F.aggregate(steps, _identity(cap), fold)
 
 
-def _chunk_starts(chunks: DataFrame, fanout: int, levels: int) -> DataFrame:
+def _chunk_starts(chunks: DataFrame, fanout: int, levels: int, initial: DataFrame | None = None) -> DataFrame:
     """Balance at the start of every chunk.
 
     ``chunks``: ``meter_id, scenario_id, chunk, cap, f`` (the chunk's map).
-    Returns ``meter_id, scenario_id, chunk, start``.
+    ``initial`` (``meter_id, scenario_id, S0``) gives a balance to start
+    from instead of an empty battery.  Returns ``meter_id, scenario_id,
+    chunk, start``.
     """
     keys = ["meter_id", "scenario_id"]
 
@@ -192,7 +194,12 @@ def _chunk_starts(chunks: DataFrame, fanout: int, levels: int) -> DataFrame:
             ).alias("f")
         ).withColumnRenamed("parent", "idx")
 
-    starts = cur.select(*keys, "idx", _apply(prefix_of(keys), F.lit(0).cast("long")).alias("start"))
+    top = cur.select(*keys, "idx", prefix_of(keys).alias("_pre"))
+    x0 = F.lit(0).cast("long")
+    if initial is not None:
+        top = top.join(initial.select(*keys, "S0"), keys, "left")
+        x0 = F.coalesce(F.col("S0"), x0)
+    starts = top.select(*keys, "idx", _apply(F.col("_pre"), x0).alias("start"))
     for tier in reversed(tiers):
         parents = starts.withColumnRenamed("idx", "parent").withColumnRenamed("start", "pstart")
         starts = tier.join(parents, keys + ["parent"]).select(
@@ -231,7 +238,12 @@ def levels_needed(leaves: DataFrame, fanout: int) -> int:
 
 
 def _chunks_with_starts(
-    intervals: DataFrame, scenarios: DataFrame, chunk_rows: int, fanout: int, levels: int | None
+    intervals: DataFrame,
+    scenarios: DataFrame,
+    chunk_rows: int,
+    fanout: int,
+    levels: int | None,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     leaves = written_leaves(intervals, chunk_rows)
     if levels is None:
@@ -250,7 +262,7 @@ def _chunks_with_starts(
         _scaled(F.col("steps"), F.col("cp"), F.col("dp")).alias("steps"),
     )
     paired = paired.withColumn("f", _chunk_summary(F.col("steps"), F.col("cap")))
-    starts = _chunk_starts(paired.select("meter_id", "scenario_id", "chunk", "cap", "f"), fanout, levels)
+    starts = _chunk_starts(paired.select("meter_id", "scenario_id", "chunk", "cap", "f"), fanout, levels, initial)
     return paired.drop("f").join(starts, ["meter_id", "scenario_id", "chunk"])
 
 
@@ -267,22 +279,22 @@ def capacity_sweep(intervals: DataFrame, scenarios: DataFrame) -> DataFrame:
     return intervals.select("meter_id", "timestamp", "rn", "import_kwh", "export_kwh").crossJoin(F.broadcast(small))
 
 
-def scenario_totals(
+def scenario_sums(
     intervals: DataFrame,
     scenarios: DataFrame,
     chunk_rows: int = 512,
     fanout: int = 256,
     levels: int | None = None,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
-    """Per meter and scenario: totals, grid flows and savings over all intervals.
+    """Exact per meter and scenario sums in scan units, and the end balance.
 
-    ``intervals`` are the rows of :func:`counter_deltas`.  ``total_import_kwh``
-    and ``total_export_kwh`` sum the non-NULL steps, negatives included (a
-    counter reset lowers the total but never moves the battery).  Savings are
-    the exact difference of unrounded sums, rounded half away from zero to
-    three places once.  A meter with one reading gets zeros.
+    Columns: ``meter_id, scenario_id, battery_size_kwh, cp, dp, imp_wh,
+    exp_wh`` (raw step sums in Wh), ``gi, ge`` (grid numerators) and ``S``
+    (balance after the last reading).  ``initial`` optionally gives each
+    meter and scenario a starting balance ``S0``.
     """
-    chunks = _chunks_with_starts(intervals, scenarios, chunk_rows, fanout, levels)
+    chunks = _chunks_with_starts(intervals, scenarios, chunk_rows, fanout, levels, initial)
 
     def fold(acc: Column, r: Column) -> Column:
         s = acc["S"]
@@ -299,18 +311,24 @@ def scenario_totals(
         "battery_size_kwh",
         "cp",
         "dp",
+        "chunk",
         "imp_wh",
         "exp_wh",
         F.aggregate(
             F.col("steps"), F.struct(F.col("start").alias("S"), zero.alias("gi"), zero.alias("ge")), fold
         ).alias("t"),
     )
-    sums = folded.groupBy("meter_id", "scenario_id", "battery_size_kwh", "cp", "dp").agg(
+    return folded.groupBy("meter_id", "scenario_id", "battery_size_kwh", "cp", "dp").agg(
         F.sum("imp_wh").alias("imp_wh"),
         F.sum("exp_wh").alias("exp_wh"),
         F.sum("t.gi").alias("gi"),
         F.sum("t.ge").alias("ge"),
+        F.max_by("t.S", "chunk").alias("S"),
     )
+
+
+def rounded_totals(sums: DataFrame) -> DataFrame:
+    """Totals, grid flows and savings in kWh from exact sums, each rounded once."""
     ud = F.col("cp") * F.col("dp")
     kwh = wh_to_kwh
     return sums.select(
@@ -326,6 +344,24 @@ def scenario_totals(
     )
 
 
+def scenario_totals(
+    intervals: DataFrame,
+    scenarios: DataFrame,
+    chunk_rows: int = 512,
+    fanout: int = 256,
+    levels: int | None = None,
+) -> DataFrame:
+    """Per meter and scenario: totals, grid flows and savings over all intervals.
+
+    ``intervals`` are the rows of :func:`counter_deltas`.  ``total_import_kwh``
+    and ``total_export_kwh`` sum the non-NULL steps, negatives included (a
+    counter reset lowers the total but never moves the battery).  Savings are
+    the exact difference of unrounded sums, rounded half away from zero to
+    three places once.  A meter with one reading gets zeros.
+    """
+    return rounded_totals(scenario_sums(intervals, scenarios, chunk_rows, fanout, levels))
+
+
 def balance_steps(
     intervals: DataFrame,
     scenarios: DataFrame,

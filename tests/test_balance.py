@@ -106,3 +106,21 @@ def test_balance_stays_within_capacity_and_chunking_does_not_matter(spark):
     rb = sorted(tuple(r) for r in b.collect())
     assert ra == rb
     assert all(Decimal(0) <= r.battery_kwh <= r.battery_size_kwh for r in a.collect())
+
+
+def test_resumed_night_equals_full_run(spark):
+    from pyspark.sql import functions as F
+
+    from meterlake.plans import incremental
+
+    rows = make_readings(random.Random(5), meters=3, n=250)
+    df = spark.createDataFrame(
+        rows,
+        "meter_id string, timestamp timestamp_ntz, total_power_import_kwh decimal(10,3), "
+        "total_power_export_kwh decimal(10,3), reading_date date",
+    )
+    cut = sorted(r[1] for r in rows)[len(rows) // 2]
+    first = incremental.advance_state(df.where(F.col("timestamp") < F.lit(cut)))
+    resumed = incremental.totals_from_state(incremental.advance_state(df, first))
+    full = whatif.scenario_totals(df, default_scenarios(spark))
+    assert sorted(tuple(r) for r in resumed.collect()) == sorted(tuple(r) for r in full.collect())
