@@ -21,6 +21,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_lit(t: dt.datetime) -> Column:
+    """A zone-free timestamp literal, independent of session and process time zones."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def truncate_to_second(ts: Column | str) -> Column:
     """Drop the fraction of a second from a zone-free timestamp."""
     ts = _col(ts)
@@ -59,10 +64,10 @@ def day_bounds(day: dt.date, day_mode: str = "fixed", zone: str = LOCAL_ZONE) ->
     end = start + dt.timedelta(days=1)
     if day_mode == "fixed":
         off = dt.timedelta(hours=FIXED_OFFSET_HOURS)
-        return F.lit(start - off).cast("timestamp_ntz"), F.lit(end - off).cast("timestamp_ntz")
+        return ntz_lit(start - off), ntz_lit(end - off)
     if day_mode == "zone":
         def to_utc(t: dt.datetime) -> Column:
-            return F.convert_timezone(F.lit(zone), F.lit("UTC"), F.lit(t).cast("timestamp_ntz"))
+            return F.convert_timezone(F.lit(zone), F.lit("UTC"), ntz_lit(t))
 
         return to_utc(start), to_utc(end)
     raise ValueError(f"day_mode must be one of {DAY_MODES}, got {day_mode!r}")

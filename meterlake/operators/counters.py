@@ -138,10 +138,18 @@ def reading_gaps(readings: DataFrame, min_gap_seconds: int = 900) -> DataFrame:
     ).where(F.col("gap_seconds") > F.lit(min_gap_seconds))
 
 
+def micros_between(earlier: Column, later: Column) -> Column:
+    """Microseconds from ``earlier`` to ``later``, computed on the zone-free values.
+
+    Casting zone-free timestamps to zoned ones would read them in the
+    session time zone and lose or gain an hour across a clock change.
+    """
+    return F.timestamp_diff("MICROSECOND", earlier, later)
+
+
 def _seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later`` (zone-free timestamps), rounded down."""
-    micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
-    return F.floor(micros / F.lit(1_000_000)).cast("long")
+    return F.floor(micros_between(earlier, later) / F.lit(1_000_000)).cast("long")
 
 
 def running_sum(rows: DataFrame, columns: list[str], key: str = KEY, ts: str = TS) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import format as fmt
-from meterlake.functions.time import day_bounds, local_date, to_local_time, utc_date_span
+from meterlake.functions.time import day_bounds, local_date, ntz_lit, to_local_time, utc_date_span
 from meterlake.schemas import LOCAL_ZONE
 
 DAY_COLUMNS = ["meter_id", "timestamp", "active_power_w", "total_power_import_kwh", "total_power_export_kwh"]
@@ -171,8 +171,8 @@ def current_power(readings: DataFrame, now: dt.datetime | None = None, zone: str
     spark = readings.sparkSession
     if now is None:
         now = latest_timestamp(readings)
-    today = spark.range(1).select(F.to_date(to_local_time(F.lit(now).cast("timestamp_ntz"), zone))).first()[0]
-    rows = readings.where(_in_day(today, "fixed") & (F.col("timestamp") <= F.lit(now).cast("timestamp_ntz")))
+    today = spark.range(1).select(F.to_date(to_local_time(ntz_lit(now), zone))).first()[0]
+    rows = readings.where(_in_day(today, "fixed") & (F.col("timestamp") <= ntz_lit(now)))
     agg = rows.groupBy("meter_id").agg(
         F.max_by(F.struct("timestamp", "active_power_w"), "timestamp").alias("_last")
     )

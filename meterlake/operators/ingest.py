@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.time import decode_packed_time, truncate_to_second
+from meterlake.operators.counters import micros_between
 from meterlake.schemas import (
     PACKED_TIME_KEYS,
     PAYLOAD_KEYS,
@@ -190,7 +191,7 @@ def late_snapshots(snapshots: DataFrame, buckets: int = 1024) -> DataFrame:
     ranges = ranges.select("meter_id", "_b", F.max("_rmax").over(earlier).alias("_emax"))
     j = local.join(ranges, ["meter_id", "_b"])
     newest = F.greatest(F.col("_lmax"), F.col("_emax"))
-    micros = F.unix_micros(newest.cast("timestamp")) - F.unix_micros(F.col("captured_at").cast("timestamp"))
+    micros = micros_between(F.col("captured_at"), newest)
     return j.select(
         "seq",
         "meter_id",

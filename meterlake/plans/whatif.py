@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.numeric import wh_to_kwh
-from meterlake.functions.time import local_date
+from meterlake.functions.time import local_date, ntz_lit
 from meterlake.operators import balance
 from meterlake.operators.counters import counter_deltas
 from meterlake.schemas import default_scenarios
@@ -79,8 +79,8 @@ def scenario_totals_range(
     predicate lets Parquet skip whole ``reading_date`` partitions.
     """
     ts = F.col("timestamp")
-    lo = F.lit(from_ts).cast("timestamp_ntz")
-    hi = F.lit(to_ts).cast("timestamp_ntz")
+    lo = ntz_lit(from_ts)
+    hi = ntz_lit(to_ts)
     last_day = (to_ts - dt.timedelta(microseconds=1)).date()
     pruned = readings.where(
         F.col("reading_date").between(F.lit(from_ts.date()), F.lit(last_day)) & (ts >= lo) & (ts < hi)

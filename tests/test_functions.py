@@ -49,3 +49,17 @@ def test_fixed_and_zone_days(spark):
     zone = [r[0] for r in df.select(local_date("t", "zone")).collect()]
     assert fixed == [dt.date(2026, 7, 1), dt.date(2026, 7, 2)]
     assert zone == [dt.date(2026, 7, 2), dt.date(2026, 7, 2)]
+
+
+def test_results_do_not_depend_on_session_zone(spark):
+    from meterlake.operators.counters import reading_gaps
+
+    rows = [("M", dt.datetime(2026, 3, 29, 0, 59)), ("M", dt.datetime(2026, 3, 29, 1, 0, 30)), ("M", dt.datetime(2026, 3, 29, 3, 1))]
+    df = spark.createDataFrame(rows, "meter_id string, timestamp timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Brussels")
+        got = sorted((r.gap_start, r.gap_seconds) for r in reading_gaps(df, 60).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [(dt.datetime(2026, 3, 29, 0, 59), 90), (dt.datetime(2026, 3, 29, 1, 0, 30), 7230)]
