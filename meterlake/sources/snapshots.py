@@ -51,6 +51,21 @@ def _fit(raw: Column, dtype: T.DataType) -> Column:
     return raw.try_cast(dtype)
 
 
+def spread_for_parsing(snapshots: DataFrame) -> DataFrame:
+    """Snapshot rows over at least as many partitions as the cluster has cores.
+
+    Parsing and checking JSON is CPU-bound.  A large landing folder already
+    arrives in many splits and is left alone; a small batch that arrives in
+    one or two splits is spread round-robin first, so every core parses.
+    """
+    if snapshots.isStreaming:
+        return snapshots
+    cores = snapshots.sparkSession.sparkContext.defaultParallelism
+    if snapshots.rdd.getNumPartitions() >= cores:
+        return snapshots
+    return snapshots.repartition(cores)
+
+
 def parse_payload(snapshots: DataFrame) -> DataFrame:
     """Adds ``_raw`` (raw texts of the required keys) and ``parsed``.
 
@@ -60,7 +75,7 @@ def parse_payload(snapshots: DataFrame) -> DataFrame:
     j = F.from_json(F.col("payload"), RAW_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
     # Parsed once per row: a one-element generator keeps the optimizer from
     # inlining the parse into every one of the many field reads below.
-    df = snapshots.select("*", F.explode(F.array(j)).alias("_j"))
+    df = spread_for_parsing(snapshots).select("*", F.explode(F.array(j)).alias("_j"))
     parsed = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull() & F.col("payload").isNotNull()
     return df.withColumn("parsed", parsed).withColumn(
         "_raw", F.when(F.col("parsed"), F.col("_j"))
