@@ -110,7 +110,12 @@ def fold_meter(params: list[tuple[decimal.Decimal, int, int, int]]):
         if frames:
             pdf = pd.concat(frames, ignore_index=True)
             us = pd.to_datetime(pdf["timestamp"]).astype("int64") // 1000
-            pdf = pdf.assign(_us=us).sort_values("_us", kind="stable")
+            # With arrival numbers, the last-arrived row of a second is applied
+            # first; later rows of the same second then count as late.
+            if "seq" in pdf.columns:
+                pdf = pdf.assign(_us=us).sort_values(["_us", "seq"], ascending=[True, False], kind="stable")
+            else:
+                pdf = pdf.assign(_us=us).sort_values("_us", kind="stable")
             for t, imp_v, exp_v in zip(pdf["_us"], pdf["total_power_import_kwh"], pdf["total_power_export_kwh"]):
                 t = int(t)
                 if last_us is not None and t <= last_us:
@@ -155,9 +160,14 @@ def fold_meter(params: list[tuple[decimal.Decimal, int, int, int]]):
 
 
 def stream_scenario_totals(readings: DataFrame, params=None) -> DataFrame:
-    """Streaming what-if totals per meter and scenario, updated each micro-batch."""
+    """Streaming what-if totals per meter and scenario, updated each micro-batch.
+
+    When ``readings`` carries a ``seq`` arrival number, the last-arrived
+    reading of a second is the one applied within a micro-batch.
+    """
     params = params or scenario_params()
-    rows = readings.select("meter_id", "timestamp", "total_power_import_kwh", "total_power_export_kwh")
+    cols = ["meter_id", "timestamp", "total_power_import_kwh", "total_power_export_kwh"]
+    rows = readings.select(*cols, *(["seq"] if "seq" in readings.columns else []))
     return rows.groupBy("meter_id").applyInPandasWithState(
         fold_meter(params),
         outputStructType=OUTPUT_SCHEMA,
