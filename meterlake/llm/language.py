@@ -39,9 +39,8 @@ class LanguageFilters:
             mask = mask & self.slots[(hashes >> np.uint64(k * bits)) & np.uint64(len(self.slots) - 1)]
         return mask
 
-    def shares(self, text: bytes | None) -> np.ndarray:
-        """The part of a text's n-grams that each language contains, without expected false positives."""
-        data = folded(text)
+    def shares(self, data: np.ndarray) -> np.ndarray:
+        """The part of a folded text's n-grams that each language contains, without expected false positives."""
         if len(data) < GRAM:
             return np.zeros(len(self.languages))
         (hashes,) = gram_hashes(data, [GRAM])
@@ -116,8 +115,8 @@ def learn_filters(
 def identify_languages(documents: DataFrame, filters: LanguageFilters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The language of every text.
 
-    Returns one row per document row: its id, ``lang_pred`` and ``score``, the
-    part of the text's n-grams that the language contains (0 to 1).  Equal
+    Returns one row per document row: its id, ``lang_pred``, ``score``, the part
+    of the text's n-grams that the language contains (0 to 1), and ``n_grams``, their number.  Equal
     shares go to the first language in string order.  A null text or one
     without a letter is ``und`` with score 0, as is every text if no language
     was learned.  Other columns are ignored.
@@ -128,20 +127,22 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters, id_col: s
         known = shared.value
 
         def work(batch: pa.RecordBatch) -> dict:
-            names, scores = [], []
+            names, scores, sizes = [], [], []
             for text in batch.column("text"):
                 text = text.as_py()
+                data = folded(text)
+                sizes.append(max(0, len(data) - GRAM + 1))
                 if not known.languages or not any(map(str.isalpha, (text or b"").decode(errors="ignore"))):
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                shares = known.shares(text)
+                shares = known.shares(data)
                 best = int(np.argmax(shares))
                 names.append(known.languages[best])
                 scores.append(float(shares[best]))
-            return {"id": batch.column("id"), "lang_pred": names, "score": scores}
+            return {"id": batch.column("id"), "lang_pred": names, "score": scores, "n_grams": sizes}
 
         return work
 
     rows = rows_of(documents, id_col, text_col)
-    return map_texts(rows, f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double", each).withColumnRenamed("id", id_col)
+    return map_texts(rows, f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double, n_grams long", each).withColumnRenamed("id", id_col)

@@ -13,7 +13,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import bpe, decontamination, language, passages, simhash, toxicity
+from meterlake.llm import bpe, decontamination, language, passages, quality, sharding, simhash, toxicity, warc
+from meterlake.session import new_work_dir, shared_dir
 
 
 #: Rank file below the tokenizer folder.
@@ -100,3 +101,57 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every page in web archives, repeated payloads as revisits, and report what reading them back gives."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    revisits = warc.find_revisits(pages, "page_id", "html", least_bytes=1000).withColumnRenamed("id", "page_id")
+    name = "urn:page:"
+    responses = pages.join(revisits, "page_id", "left").select(
+        F.concat(F.lit(name), "page_id").alias("record_id"),
+        F.col("url").alias("uri"),
+        F.when(F.col("refers_to").isNull(), F.col("html")).alias("payload"),
+        F.concat(F.lit(name), "refers_to").alias("refers_to"),
+    )
+    shared_dir(spark)
+    folder = new_work_dir(spark, "warc")
+    warc.write_archive(responses, folder)
+
+    read = warc.read_archive(spark, folder).select(
+        F.substring_index("record_id", ":", -1).cast("long").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        F.substring_index("refers_to", ":", -1).cast("long").alias("refers_to"),
+    ).checkpoint()
+    full = read.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    repeated = read.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(full, "refers_to", "left")
+    return read.where("record_type = 'response'").unionByName(repeated)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per document, and which documents the base rules and the risk-controlled rules keep."""
+    shared_dir(spark)
+    measured = quality.text_measures(table(spark, tables_dir, "documents"), keep=("lang",)).checkpoint()
+    labels = table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("good"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    cutoffs = quality.controlled_cutoffs(measured.where(~failed).join(labels, "doc_id"), "lang", "good")
+    return quality.apply_cutoffs(measured, cutoffs, "lang").select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & (F.size("rejected_by") == 0)).alias("kept"),
+        "rejected_by",
+    )
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents dealt into 24 shards of nearly equal bytes, equal texts together."""
+    return sharding.shard_by_size(table(spark, tables_dir, "documents"), SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )

@@ -30,17 +30,20 @@ def gram_counts(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityModel:
-    """Log-count ratio and weight of each hashed n-gram, and the intercept."""
+    """Log-count ratio and weight of each hashed n-gram, the intercept, and the share of toxic texts."""
 
     ratio: np.ndarray
     weight: np.ndarray
     intercept: float
+    share: float
 
     def score(self, text: bytes | None) -> float:
         grams, counts = gram_counts(text)
         values = counts * self.ratio[grams]
         length = np.sqrt(values @ values)
-        margin = self.intercept + (values @ self.weight[grams] / length if length else 0.0)
+        if not length:
+            return self.share
+        margin = self.intercept + values @ self.weight[grams] / length
         return float(1 / (1 + np.exp(-margin)))
 
 
@@ -69,7 +72,7 @@ def fit_weights(texts: list[bytes | None], labels: np.ndarray, weights: np.ndarr
         speed = 0.9 * speed + np.bincount(gram, value * error[row], size)
         weight -= 9 * speed
         intercept -= 3 * error.sum()
-    return ToxicityModel(ratio, weight, float(intercept))
+    return ToxicityModel(ratio, weight, float(intercept), float(share @ labels))
 
 
 def fit_toxicity(
@@ -97,17 +100,17 @@ def fit_toxicity(
             return
         labels = rows.column("label").to_numpy().astype(np.float64)
         if len(set(labels)) < 2:
-            model = ToxicityModel(np.zeros(1 << BITS), np.zeros(1 << BITS), 100 * labels[0] - 50)
+            model = ToxicityModel(np.zeros(1 << BITS), np.zeros(1 << BITS), 0.0, labels[0])
         else:
             model = fit_weights(rows.column("text").to_pylist(), labels, rows.column("weight").to_numpy(), smoothing, steps)
         fitted = [model.ratio.astype("<f4").tobytes(), model.weight.astype("<f4").tobytes()]
-        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (*fitted, model.intercept)], ["ratio", "weight", "intercept"])
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (*fitted, model.intercept, model.share)], ["ratio", "weight", "intercept", "share"])
 
     rows = chosen.select(F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label"), (1 / F.col("share")).alias("weight"))
-    found = rows.repartition(1).mapInArrow(fit, "ratio binary, weight binary, intercept double").first()
+    found = rows.repartition(1).mapInArrow(fit, "ratio binary, weight binary, intercept double, share double").first()
     if found is None:
-        return ToxicityModel(np.zeros(1 << BITS), np.zeros(1 << BITS), 0.0)
-    return ToxicityModel(np.frombuffer(found["ratio"], "<f4"), np.frombuffer(found["weight"], "<f4"), found["intercept"])
+        return ToxicityModel(np.zeros(1 << BITS), np.zeros(1 << BITS), 0.0, 0.5)
+    return ToxicityModel(np.frombuffer(found["ratio"], "<f4"), np.frombuffer(found["weight"], "<f4"), found["intercept"], found["share"])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -115,7 +118,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, id_col: str = "do
 
     Returns one row per document row: its id and ``score`` from 0 to 1, higher
     for texts that are more likely toxic.  A null text, or one too short for an
-    n-gram, gets the score of no evidence.  Other columns are ignored.
+    n-gram, gets the share of toxic texts.  Other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
