@@ -9,7 +9,7 @@ maximal intervals.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ MIX = np.uint64(0xD6E8FEB86659FD93)
 BATCH_WORDS = 2_000_000  # words hashed and grouped at once in a task
 CACHED_WORDS = 500_000  # distinct words whose hashes a task remembers
 
-REPEATED = "id long, windows array<long>"
-KEPT = "id long, n_words long, removed array<struct<start:int,end:int>>, kept_text string"
+REPEATED = "id long, window long"
+KEPT = "id long, n_words long, removed array<struct<start:int,end:int>>, kept_text string, others {others}"
 
 
 class WordHashes(dict):
@@ -109,7 +109,7 @@ def _windows_by_bucket(ids: np.ndarray, hashes: list[np.ndarray], buckets: int)
 
 
 def _repeated(table: pa.Table) -> pa.Table:
-    """The windows of one bucket that also start in a smaller document, per document."""
+    """The windows of one bucket that also start in a smaller document, with each document that has to drop them."""
     columns = {c: table.column(c).to_pylist() for c in ("hashes", "owners", "known_hashes", "known_owners")}
     values = np.frombuffer(b"".join(columns["hashes"]), "<u8")
     owner = np.concatenate([_unpack(x) for x in columns["owners"]])
@@ -122,12 +122,7 @@ def _repeated(table: pa.Table) -> pa.Table:
         later = owner > smallest
         found.append(values[later])
         holders.append(owner[later])
-    values, owner = np.concatenate(found), np.concatenate(holders)
-    order = np.argsort(owner, kind="stable")
-    values, owner = values[order], owner[order]
-    start = np.flatnonzero(np.concatenate([[len(owner) > 0], owner[1:] != owner[:-1]])) if len(owner) else np.empty(0, np.int64)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(start, len(owner)).astype(np.int32)), pa.array(values.view(np.int64)))
-    return pa.table({"id": pa.array(owner[start], pa.int64()), "windows": lists})
+    return pa.table({"id": np.concatenate(holders), "window": np.concatenate(found).view(np.int64)})
 
 
 def covered_words(repeated: np.ndarray, window_words: int) -> list[tuple[int, int]]:
@@ -157,6 +152,7 @@ def remove_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     window_words: int = 50,
+    keep: Sequence[str] = (),
     bucket_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Remove every word that lies in a window which also starts in a document with a smaller id.
@@ -169,7 +165,8 @@ def remove_repeated_passages(
     Ids are integers.  Rows that share an id count as one document and never
     remove each other's words; a row without an id is kept whole and removes
     nothing.  A null text has no words and stays null; texts shorter than a
-    window are kept whole.  Other columns are ignored.
+    window are kept whole.  The columns named in ``keep`` are returned too, the
+    others ignored.
 
     Windows are compared by 64-bit hashes, so among ``n`` distinct windows about
     ``n * n / 2**65`` pairs would be taken for equal.  They are shuffled in
@@ -213,7 +210,7 @@ def remove_repeated_passages(
         .groupBy("bucket")
         .applyInArrow(_repeated, REPEATED)
         .groupBy("id")
-        .agg(F.flatten(F.collect_list("windows")).alias("windows"))
+        .agg(F.collect_list("window").alias("windows"))
     )
 
     def each():
@@ -230,8 +227,13 @@ def remove_repeated_passages(
                 counts.append(len(parts))
                 removed.append([{"start": a, "end": b} for a, b in spans])
                 kept.append(cut_words(text, spans) if spans else text)
-            return {"id": batch.column("id"), "n_words": counts, "removed": removed, "kept_text": pa.array(kept, pa.binary())}
+            return {"id": batch.column("id"), "others": batch.column("others"), "n_words": counts, "removed": removed, "kept_text": pa.array(kept, pa.binary())}
 
         return work
 
-    return map_texts(rows.join(repeated, "id", "left"), KEPT, each).withColumnRenamed("id", id_col)
+    texts = documents.select(
+        F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"), F.struct(F.lit(0).alias("_"), *keep).alias("others")
+    )
+    schema = KEPT.format(others=texts.schema["others"].dataType.simpleString())
+    found = map_texts(texts.join(repeated, "id", "left"), schema, each)
+    return found.select(F.col("id").alias(id_col), "n_words", "removed", "kept_text", *(F.col("others")[c].alias(c) for c in keep))
