@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+SMALL = 500_000  # links up to which a minimum per node (16 bytes each) is sent to every task
+ROWS_PER_TASK = 50_000
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach.
 
@@ -17,35 +21,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass points all neighbours of a node at the smallest one, first those
     above the node, then those below it, until every component is a star around
     its smallest node.  The number of passes grows with the logarithm of a
-    component's size, and each is a minimum per node joined back to the links,
-    so a node with very many links is split like any other skewed join.
+    component's size.  Each is a minimum per node joined back to the links: by
+    broadcast while there are few links, else by a shuffle, where a node with
+    very many links is split like any other skewed key.
     """
     a, b = (F.col(c) for c in links.columns)
     edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component")).where("node > component").distinct().checkpoint()
     state = _state(edges)
     while True:
+        count = state[0]
+        sent = F.broadcast if count <= SMALL else lambda table: table
         both = edges.unionByName(edges.select(F.col("component").alias("node"), F.col("node").alias("component")))
         least = both.groupBy("node").agg(F.min("component").alias("least"))
-        large = (
+        above = (
             both.where("component > node")
-            .join(least, "node")
+            .join(sent(least), "node")
             .select(F.col("component").alias("node"), F.least("least", "node").alias("component"))
-            .distinct()
         )
-        lowest = large.groupBy("node").agg(F.min("component").alias("least"))
-        small = (
-            large.join(lowest, "node")
+        lowest = above.groupBy("node").agg(F.min("component").alias("least"))
+        below = (
+            above.join(sent(lowest), "node")
             .where("component > least")
             .select(F.col("component").alias("node"), F.col("least").alias("component"))
-            .unionByName(lowest.withColumnRenamed("least", "component"))
-            .distinct()
         )
-        edges = small.checkpoint()
+        stars = below.unionByName(lowest.withColumnRenamed("least", "component")).distinct()
+        edges = stars.coalesce(count // ROWS_PER_TASK + 1).checkpoint()
         before, state = state, _state(edges)
         if state == before:
             return edges
 
 
 def _state(edges: DataFrame) -> tuple:
-    """Equal for equal sets of links."""
+    """The number of links, and a sum that differs for different ones."""
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(20,0)"))).first())

@@ -80,8 +80,8 @@ def near_duplicates(
 
     ``max_distance`` must be even: half of it is the radius that both sides of
     a link search.  All fingerprints that meet at a value lie within
-    ``max_distance`` of each other, so linking each to the next keeps the group
-    whole with one link per member.
+    ``max_distance`` of each other, so linking each to the one with the smallest
+    id keeps the group whole with one link per member.
     """
     if max_distance < 0 or max_distance % 2:
         raise ValueError("max_distance must be an even number of bits")
@@ -93,15 +93,15 @@ def near_duplicates(
     meeting = distinct.select("fingerprint", "first_id", F.explode(masks).alias("mask")).select(
         F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("value"), "fingerprint", "first_id"
     )
-    order = Window.partitionBy("value").orderBy("fingerprint")
+    order = Window.partitionBy("value").orderBy("first_id")
     links = (
         meeting.select(
             "fingerprint",
             F.col("first_id").alias("a"),
-            F.lag("fingerprint").over(order).alias("other"),
-            F.lag("first_id").over(order).alias("b"),
+            F.first("fingerprint").over(order).alias("other"),
+            F.first("first_id").over(order).alias("b"),
         )
-        .where(F.col("other").isNotNull())
+        .where("a > b")
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_distance)
         .select("a", "b")
         .distinct()
