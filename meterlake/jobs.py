@@ -3,9 +3,7 @@
 Each job takes a session and the folder holding the Parquet tables
 (``meter_readings``, ``meter_snapshots``, ``query_envelopes``,
 ``battery_snapshots``, ``scenario_catalog``) and returns a DataFrame.  Jobs
-that maintain a table never write into the input folder: they first copy the
-table they update into a fresh folder under the shared work folder
-(``spark.checkpoint.dir``) and return that table after the write.
+that maintain a table take that table's path instead.
 """
 
 from __future__ import annotations
@@ -16,9 +14,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators import approx, daily, ingest, runs
+from meterlake.operators import approx, daily, energy, ingest, runs
 from meterlake.operators import counters as ctr
-from meterlake.plans import whatif
+from meterlake.plans import incremental, whatif
+from meterlake.plans.dashboard import dashboard
 from meterlake.schemas import (
     READING_SCHEMA,
     default_scenarios,
@@ -183,7 +182,7 @@ def device_time_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.snapshot_dedupe(snapshots(spark, tables_dir))
+    return ingest.latest_per_key(ingest.normalize_accepted(ingest.staged(ingest.validated(snapshots(spark, tables_dir)))))
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,35 +208,14 @@ def reading_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _working_readings(spark: SparkSession, tables_dir: str) -> str:
-    """A writable copy of the readings table, partitioned by ``reading_date``."""
-    path = new_work_dir(spark, "readings")
-    return tables.create_copy(spark, readings(spark, tables_dir), path, READING_SCHEMA, "reading_date")
-
-
 def ingest_snapshots(spark: SparkSession, snaps: DataFrame, readings_path: str, rejects_path: str) -> None:
     """Validates a batch of snapshots, quarantines rejects and upserts the last arrival per key."""
-    v = ingest.validated(snaps)
-    v.where(~F.col("accepted")).select("seq", "captured_at", "meter_id", "reason", "payload").write.mode(
-        "append"
-    ).parquet(rejects_path)
-    batch = ingest.latest_per_key(ingest.normalize_accepted(v)).drop("seq")
+    rows = ingest.staged(ingest.validated(snaps))
+    ingest.rejected(rows).write.mode("append").parquet(rejects_path)
+    batch = ingest.latest_per_key(ingest.normalize_accepted(rows)).drop("seq")
     tables.keyed_replace(spark, readings_path, batch, tables.READINGS)
 
 
-def readings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = _working_readings(spark, tables_dir)
-    batch = ingest.snapshot_dedupe(snapshots(spark, tables_dir)).drop("seq")
-    tables.keyed_replace(spark, path, batch, tables.READINGS)
-    return tables.read_table(spark, path, READING_SCHEMA)
-
-
-def snapshot_ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = _working_readings(spark, tables_dir)
-    ingest_snapshots(spark, snapshots(spark, tables_dir), path, new_work_dir(spark, "rejects"))
-    return tables.read_table(spark, path, READING_SCHEMA)
-
-
 # ------------------------------------------------------------ saved responses
 
 
@@ -265,10 +243,9 @@ def envelope_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return env.envelope_reconcile(envelopes(spark, tables_dir), readings(spark, tables_dir))
 
 
-def envelope_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = _working_readings(spark, tables_dir)
-    tables.append_new_keys(spark, path, env.backfill_rows(envelopes(spark, tables_dir)), tables.READINGS)
-    return tables.read_table(spark, path, READING_SCHEMA)
+def backfill_readings(spark: SparkSession, saved: DataFrame, readings_path: str) -> None:
+    """Adds the readings of saved responses that a readings table lacks; existing ones stay."""
+    tables.append_new_keys(spark, readings_path, env.backfill_rows(saved), tables.READINGS)
 
 
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,18 +311,38 @@ def store_run(spark: SparkSession, totals: DataFrame, run_date: dt.date, whatif_
     tables.keyed_replace(spark, whatif_path, rows, tables.WHATIF)
 
 
-def _working_whatif(spark: SparkSession, tables_dir: str) -> str:
-    path = new_work_dir(spark, "whatif")
-    return tables.create_copy(spark, battery_snapshots(spark, tables_dir), path, WHATIF_SCHEMA, "date")
+def nightly_whatif(spark: SparkSession, history: DataFrame, run_date: dt.date, whatif_path: str) -> None:
+    """Computes every meter's what-if over its whole history and stores it as the snapshot of ``run_date``."""
+    store_run(spark, whatif.scenario_totals(history, default_scenarios(spark)), run_date, whatif_path)
+
+
+def rebuild_whatif(spark: SparkSession, history: DataFrame, whatif_path: str) -> DataFrame:
+    """Rebuilds the stored what-if of every past night from the readings and returns the rebuilt rows.
+
+    Missed runs are added and outdated rows replaced; rows of other keys stay.
+    """
+    path = new_work_dir(spark, "nights")
+    rows = incremental.totals_of_every_night(incremental.night_states(history).checkpoint())
+    rows.select(*WHATIF_COLUMNS).write.parquet(path)
+    rebuilt = spark.read.parquet(path)
+    tables.keyed_replace(spark, whatif_path, rebuilt, tables.WHATIF)
+    return rebuilt
+
+
+# ------------------------------------------------------------ energy and dashboard
+
+
+def quarter_hour_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return energy.quarter_hour_energy(readings(spark, tables_dir))
 
 
-def scenario_snapshot_upsert(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    path = _working_whatif(spark, tables_dir)
-    store_run(spark, scenario_totals(spark, tables_dir), run_date, path)
-    return tables.read_table(spark, path, WHATIF_SCHEMA)
+def monthly_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return energy.monthly_statement(readings(spark, tables_dir))
 
 
-def battery_whatif_nightly(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    path = _working_whatif(spark, tables_dir)
-    store_run(spark, scenario_totals(spark, tables_dir), run_date, path)
-    return tables.read_table(spark, path, WHATIF_SCHEMA).where(F.col("date") == F.lit(run_date))
+def dashboard_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the dashboard by local day, so that one day can be read alone, and returns it."""
+    page = dashboard(readings(spark, tables_dir), battery_snapshots(spark, tables_dir))
+    path = new_work_dir(spark, "dashboard")
+    page.hint("rebalance", "local_date").write.partitionBy("local_date").parquet(path)
+    return spark.read.schema(page.schema).parquet(path).select(page.columns)

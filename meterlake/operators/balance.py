@@ -46,10 +46,6 @@ from meterlake.session import new_work_dir
 
 IMPORT_DEN = 10000
 
-# Scenario rows are broadcast to every chunk; a catalogue of battery options is
-# small, and this bound keeps the broadcast side provably small.
-MAX_SCENARIOS = 10_000
-
 
 def prepare_scenarios(scenarios: DataFrame) -> DataFrame:
     """Scenario parameters in the integer units of the scan.
@@ -78,18 +74,6 @@ def prepare_scenarios(scenarios: DataFrame) -> DataFrame:
     )
 
 
-def _checked_small(scenarios: DataFrame) -> DataFrame:
-    """The scenario rows, after checking that they are few enough to broadcast."""
-    n = scenarios.count()
-    if n > MAX_SCENARIOS:
-        raise ValueError(f"{n} scenarios exceed the broadcast bound of {MAX_SCENARIOS}")
-    return scenarios
-
-
-def _broadcast_scenarios(scenarios: DataFrame) -> DataFrame:
-    return F.broadcast(prepare_scenarios(_checked_small(scenarios)))
-
-
 # ---------------------------------------------------------------- summaries
 
 
@@ -122,12 +106,11 @@ def _step(r: Column) -> Column:
 def _leaf_chunks(intervals: DataFrame, chunk_rows: int) -> DataFrame:
     """One row per meter and chunk of ``chunk_rows`` consecutive readings.
 
-    ``steps`` holds, sorted by ``rn``, each reading's non-negative import and
-    export step in Wh (NULL and negative steps count as 0 for the balance).
-    ``imp_wh`` and ``exp_wh`` sum the raw steps, negatives included.
+    ``steps`` holds, sorted by ``rn``, each reading's import and export step in
+    Wh (NULL as 0, resets negative).  ``imp_wh`` and ``exp_wh`` are their sums.
     """
-    i_wh = (F.greatest(F.coalesce(F.col("import_kwh"), F.lit(0)), F.lit(0)) * 1000).cast("long")
-    e_wh = (F.greatest(F.coalesce(F.col("export_kwh"), F.lit(0)), F.lit(0)) * 1000).cast("long")
+    i_wh = (F.coalesce(F.col("import_kwh"), F.lit(0)) * 1000).cast("long")
+    e_wh = (F.coalesce(F.col("export_kwh"), F.lit(0)) * 1000).cast("long")
     return (
         intervals.withColumn("chunk", int_div(F.col("rn") - 1, chunk_rows))
         .groupBy("meter_id", "chunk")
@@ -135,21 +118,24 @@ def _leaf_chunks(intervals: DataFrame, chunk_rows: int) -> DataFrame:
             F.array_sort(
                 F.collect_list(F.struct("rn", "timestamp", i_wh.alias("i"), e_wh.alias("e")))
             ).alias("steps"),
-            F.coalesce(F.sum(F.col("import_kwh") * 1000), F.lit(0)).cast("long").alias("imp_wh"),
-            F.coalesce(F.sum(F.col("export_kwh") * 1000), F.lit(0)).cast("long").alias("exp_wh"),
+            F.sum(i_wh).alias("imp_wh"),
+            F.sum(e_wh).alias("exp_wh"),
         )
     )
 
 
 def _scaled(steps: Column, cp: Column, dp: Column) -> Column:
-    """Steps in scan units: ``u = cp*dp*e``, ``v = 10000*i``."""
+    """Steps in scan units: ``u = cp*dp*e``, ``v = 10000*i``; negative steps move nothing."""
+    zero = F.lit(0).cast("long")
     return F.transform(
         steps,
         lambda r: F.struct(
             r["rn"].alias("rn"),
             r["timestamp"].alias("timestamp"),
-            (r["e"] * cp * dp).alias("u"),
-            (r["i"] * IMPORT_DEN).alias("v"),
+            (F.greatest(r["e"], zero) * cp * dp).alias("u"),
+            (F.greatest(r["i"], zero) * IMPORT_DEN).alias("v"),
+            r["i"].alias("i"),
+            r["e"].alias("e"),
         ),
     )
 
@@ -248,22 +234,20 @@ def _chunks_with_starts(
     leaves = written_leaves(intervals, chunk_rows)
     if levels is None:
         levels = levels_needed(leaves, fanout)
-    scen = _broadcast_scenarios(scenarios)
-    paired = leaves.crossJoin(scen).select(
-        "meter_id",
-        "chunk",
-        "scenario_id",
-        "battery_size_kwh",
-        "cp",
-        "dp",
-        "cap",
-        "imp_wh",
-        "exp_wh",
-        _scaled(F.col("steps"), F.col("cp"), F.col("dp")).alias("steps"),
+    scen = prepare_scenarios(scenarios)
+    steps = _scaled(F.col("steps"), F.col("cp"), F.col("dp"))
+    summaries = leaves.crossJoin(scen).select(
+        "meter_id", "scenario_id", "chunk", "cap", _chunk_summary(steps, F.col("cap")).alias("f")
+    )
+    starts = _chunk_starts(summaries, fanout, levels, initial)
+    # All of a chunk's starts meet its readings in one join; only then is the
+    # chunk repeated per scenario, so readings are never shuffled per scenario.
+    options = starts.join(scen, "scenario_id").groupBy("meter_id", "chunk").agg(
+        F.collect_list(F.struct("scenario_id", "battery_size_kwh", "cp", "dp", "cap", "start")).alias("options")
     )
-    paired = paired.withColumn("f", _chunk_summary(F.col("steps"), F.col("cap")))
-    starts = _chunk_starts(paired.select("meter_id", "scenario_id", "chunk", "cap", "f"), fanout, levels, initial)
-    return paired.drop("f").join(starts, ["meter_id", "scenario_id", "chunk"])
+    return leaves.join(options, ["meter_id", "chunk"]).select(
+        "meter_id", "chunk", "imp_wh", "exp_wh", "steps", F.inline("options")
+    ).withColumn("steps", steps)
 
 
 # ---------------------------------------------------------------- operators
@@ -272,11 +256,11 @@ def _chunks_with_starts(
 def capacity_sweep(intervals: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Every interval of every meter paired with every scenario.
 
-    ``scenarios`` is small (a catalogue) and broadcast; the interval side is
-    never shuffled for the pairing.
+    The planner sends a catalogue of known small size to every task, so the
+    intervals are not shuffled for the pairing.
     """
-    small = _checked_small(scenarios.select("scenario_id", "battery_size_kwh", "charge_eff", "discharge_eff"))
-    return intervals.select("meter_id", "timestamp", "rn", "import_kwh", "export_kwh").crossJoin(F.broadcast(small))
+    options = scenarios.select("scenario_id", "battery_size_kwh", "charge_eff", "discharge_eff")
+    return intervals.select("meter_id", "timestamp", "rn", "import_kwh", "export_kwh").crossJoin(options)
 
 
 def scenario_sums(
@@ -327,11 +311,12 @@ def scenario_sums(
     )
 
 
-def rounded_totals(sums: DataFrame) -> DataFrame:
-    """Totals, grid flows and savings in kWh from exact sums, each rounded once."""
+def rounded_totals(sums: DataFrame, *keep: str) -> DataFrame:
+    """Totals, grid flows and savings in kWh from exact sums, each rounded once; ``keep`` names further columns."""
     ud = F.col("cp") * F.col("dp")
     kwh = wh_to_kwh
     return sums.select(
+        *keep,
         "meter_id",
         "scenario_id",
         "battery_size_kwh",
@@ -368,20 +353,24 @@ def balance_steps(
     chunk_rows: int = 128,
     fanout: int = 256,
     levels: int | None = None,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Exact state after every reading, per meter and scenario, in scan units.
 
     Columns: ``meter_id, timestamp, scenario_id, battery_size_kwh, cp, dp,
-    S`` (balance after the reading, units ``1/(100*dp)`` Wh), ``gi`` (grid
+    i_wh, e_wh`` (the reading's steps in Wh, NULL as 0), ``S`` (balance after
+    the reading, units ``1/(100*dp)`` Wh), ``gi`` (grid
     import numerator, per 10000 Wh) and ``ge`` (grid export numerator, per
     ``cp*dp`` Wh).  Callers sum or pick these and round once.
     """
-    chunks = _chunks_with_starts(intervals, scenarios, chunk_rows, fanout, levels)
+    chunks = _chunks_with_starts(intervals, scenarios, chunk_rows, fanout, levels, initial)
 
     def fold(acc: Column, r: Column) -> Column:
         s = acc["S"]
         out = F.struct(
             r["timestamp"].alias("timestamp"),
+            r["i"].alias("i_wh"),
+            r["e"].alias("e_wh"),
             F.least(F.greatest(s + _step(r), F.lit(0)), F.col("cap")).alias("S"),
             F.greatest(r["v"] - s, F.lit(0)).alias("gi"),
             F.greatest(r["u"] - (F.col("cap") - s), F.lit(0)).alias("ge"),
@@ -389,7 +378,7 @@ def balance_steps(
         return F.struct(out["S"].alias("S"), F.concat(acc["rows"], F.array(out)).alias("rows"))
 
     empty = F.array().cast(
-        "array<struct<timestamp:timestamp_ntz,S:bigint,gi:bigint,ge:bigint>>"
+        "array<struct<timestamp:timestamp_ntz,i_wh:bigint,e_wh:bigint,S:bigint,gi:bigint,ge:bigint>>"
     )
     rows = chunks.select(
         "meter_id",

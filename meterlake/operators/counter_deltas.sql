@@ -7,6 +7,6 @@ WITH d AS (
   FROM meter_readings
 )
 SELECT meter_id, timestamp, rn,
-  CAST(CASE WHEN de IS NOT NULL THEN di END AS DECIMAL(11,3)) AS import_kwh,
-  CAST(CASE WHEN di IS NOT NULL THEN de END AS DECIMAL(11,3)) AS export_kwh
+  CAST(di AS DECIMAL(11,3)) AS import_kwh,
+  CAST(de AS DECIMAL(11,3)) AS export_kwh
 FROM d

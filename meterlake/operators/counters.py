@@ -39,13 +39,13 @@ def with_previous(
     w_day = Window.partitionBy(key, _DAY).orderBy(ts)
     fields = [ts] + columns
 
-    last = F.max(F.struct(*[F.col(c) for c in fields])).alias("_last")
-    days = df.groupBy(key, _DAY).agg(last, F.count(F.lit(1)).alias("_n"))
+    last = [F.max_by(c, ts).alias(f"_last_{c}") for c in fields]
+    days = df.groupBy(key, _DAY).agg(*last, F.count(F.lit(1)).alias("_n"))
     w_days = Window.partitionBy(key).orderBy(_DAY)
     days = days.select(
         key,
         _DAY,
-        F.lag("_last").over(w_days).alias("_carry"),
+        *[F.lag(f"_last_{c}").over(w_days).alias(f"_carry_{c}") for c in fields],
         F.coalesce(
             F.sum("_n").over(w_days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
@@ -59,7 +59,7 @@ def with_previous(
     joined = local.join(days, [key, _DAY], "inner")
     first = F.col("_rn_day") == 1
     prev = [
-        F.when(first, F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}")
+        F.when(first, F.col(f"_carry_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}")
         for c in fields
     ]
     out = joined.select(
@@ -80,21 +80,21 @@ def counter_deltas(
     """Interval import and export per reading, with the reading's position.
 
     ``import_kwh`` is the import counter minus the previous reading's, and
-    ``export_kwh`` likewise.  Both are NULL on a meter's first reading and
-    whenever either counter of the pair is NULL: a NULL is never skipped over
-    and no gap is filled.  A counter reset gives a negative step, kept as is.
+    ``export_kwh`` likewise, each from its own counter alone.  A step is NULL
+    on a meter's first reading and whenever either of its two values is NULL: a
+    NULL is never skipped over and no gap is filled.  A counter reset gives a
+    negative step, kept as is.
     ``rn`` numbers a meter's readings 1, 2, ... in time order.
     """
     df = with_previous(readings.select(key, ts, import_col, export_col), [import_col, export_col], key, ts)
     d_imp = F.col(import_col) - F.col(f"prev_{import_col}")
     d_exp = F.col(export_col) - F.col(f"prev_{export_col}")
-    both = d_imp.isNotNull() & d_exp.isNotNull()
     return df.select(
         F.col(key).alias("meter_id"),
         F.col(ts).alias("timestamp"),
         "rn",
-        F.when(both, d_imp).cast("decimal(11,3)").alias("import_kwh"),
-        F.when(both, d_exp).cast("decimal(11,3)").alias("export_kwh"),
+        d_imp.cast("decimal(11,3)").alias("import_kwh"),
+        d_exp.cast("decimal(11,3)").alias("export_kwh"),
     )
 
 

@@ -22,14 +22,19 @@ from meterlake.schemas import LOCAL_ZONE
 DAY_COLUMNS = ["meter_id", "timestamp", "active_power_w", "total_power_import_kwh", "total_power_export_kwh"]
 
 
+def _newest_date(readings: DataFrame) -> DataFrame:
+    """The readings of the newest UTC date, which the partition values tell."""
+    return readings.where(F.col("reading_date") == F.lit(readings.agg(F.max("reading_date")).first()[0]))
+
+
 def latest_timestamp(readings: DataFrame) -> dt.datetime | None:
-    """The largest reading time in the table (one scalar, read from column statistics where possible)."""
-    return readings.agg(F.max("timestamp")).first()[0]
+    """The largest reading time in the table; only the newest date's partition is searched for it."""
+    return _newest_date(readings).agg(F.max("timestamp")).first()[0]
 
 
 def latest_local_day(readings: DataFrame, day_mode: str = "fixed") -> dt.date | None:
     """The local day of the newest reading, the report's default day."""
-    return readings.agg(F.max(local_date(F.col("timestamp"), day_mode))).first()[0]
+    return _newest_date(readings).agg(F.max(local_date(F.col("timestamp"), day_mode))).first()[0]
 
 
 def _in_day(day: dt.date, day_mode: str) -> Column:
@@ -82,20 +87,17 @@ def _power_aggs() -> list[Column]:
 
 
 def _ends() -> list[Column]:
-    """The day's first and last reading, as structs of the values the report needs."""
-    vals = F.struct(
-        F.col("active_power_w").alias("p"),
-        F.col("total_power_import_kwh").alias("i"),
-        F.col("total_power_export_kwh").alias("e"),
-    )
-    return [F.min_by(vals, "timestamp").alias("_first"), F.max_by(vals, "timestamp").alias("_last")]
+    """Values of the day's first and last reading, each by itself so that Spark can aggregate by hash."""
+    counters = {"i": "total_power_import_kwh", "e": "total_power_export_kwh"}
+    first = [F.min_by(c, "timestamp").alias(f"_first_{k}") for k, c in counters.items()]
+    return first + [F.max_by(c, "timestamp").alias(f"_last_{k}") for k, c in (counters | {"p": "active_power_w"}).items()]
 
 
-def _energy(first: str = "_first", last: str = "_last") -> list[Column]:
+def _energy() -> list[Column]:
     d = "decimal(11,3)"
     return [
-        (F.col(f"{last}.i") - F.col(f"{first}.i")).cast(d).alias("import_kwh"),
-        (F.col(f"{last}.e") - F.col(f"{first}.e")).cast(d).alias("export_kwh"),
+        (F.col("_last_i") - F.col("_first_i")).cast(d).alias("import_kwh"),
+        (F.col("_last_e") - F.col("_first_e")).cast(d).alias("export_kwh"),
     ]
 
 
@@ -127,7 +129,7 @@ def daily_summary(readings: DataFrame, day_mode: str = "fixed") -> DataFrame:
     return agg.select(
         "meter_id",
         "local_date",
-        F.col("_last.p").alias("current_power_w"),
+        F.col("_last_p").alias("current_power_w"),
         "peak_power_w",
         "min_power_w",
         "mean_power_w",
@@ -174,13 +176,13 @@ def current_power(readings: DataFrame, now: dt.datetime | None = None, zone: str
     today = spark.range(1).select(F.to_date(to_local_time(ntz_lit(now), zone))).first()[0]
     rows = readings.where(_in_day(today, "fixed") & (F.col("timestamp") <= ntz_lit(now)))
     agg = rows.groupBy("meter_id").agg(
-        F.max_by(F.struct("timestamp", "active_power_w"), "timestamp").alias("_last")
+        F.max_by("active_power_w", "timestamp").alias("active_power_w"), F.max("timestamp").alias("timestamp")
     )
-    return agg.select("meter_id", "_last.timestamp", "_last.active_power_w")
+    return agg.select("meter_id", "timestamp", "active_power_w")
 
 
-def day_stats_format(summary: DataFrame) -> DataFrame:
-    """Report-ready text of :func:`daily_summary` rows."""
+def day_stats_format(summary: DataFrame, *keep: Column) -> DataFrame:
+    """Report-ready text of :func:`daily_summary` rows, and the columns in ``keep``."""
     return summary.select(
         "meter_id",
         "local_date",
@@ -190,6 +192,7 @@ def day_stats_format(summary: DataFrame) -> DataFrame:
         fmt.watts_label(F.col("min_power_w")).alias("min_label"),
         fmt.energy_label(F.col("import_kwh")).alias("import_label"),
         fmt.energy_label(F.col("export_kwh")).alias("export_label"),
+        *keep,
     )
 
 
@@ -203,10 +206,7 @@ def day_report(readings: DataFrame, day: dt.date | None = None) -> tuple[DataFra
     if day is None:
         day = latest_local_day(readings, "fixed")
     summary = daily_summary(readings.where(_in_day(day, "fixed")), "fixed")
-    report = day_stats_format(summary).join(
-        summary.select("meter_id", "local_date", F.col("readings").alias("points")), ["meter_id", "local_date"]
-    )
-    report = report.select(
+    report = day_stats_format(summary, F.col("readings").alias("points")).select(
         "meter_id", "date_label", "current_label", "peak_label", "min_label", "import_label", "export_label", "points"
     )
     return report, local_power_series(readings, day)

@@ -24,14 +24,15 @@ from meterlake.schemas import (
     READING_COLUMNS,
     READING_KEY,
 )
+from meterlake.session import new_work_dir
 from meterlake.sources.snapshots import parse_payload, typed_payload_columns
 
 STORED_VALUES = [c for c in READING_COLUMNS if c not in ("meter_id", "timestamp", "reading_date")]
 
 
 def meter_id_of(unique_id: Column) -> Column:
-    """The meter id: ``unique_id`` trimmed and upper-cased, NULL when blank."""
-    m = F.upper(F.trim(unique_id))
+    """The meter id: ``unique_id`` without surrounding white space and upper-cased, NULL when blank."""
+    m = F.upper(F.btrim(unique_id, F.lit(" \t\r\n\f\v")))
     return F.when(m != "", m)
 
 
@@ -45,8 +46,10 @@ def validated(snapshots: DataFrame) -> DataFrame:
     Keeps ``seq``, ``captured_at`` and ``payload``; the typed keys carry their
     payload names and the decoded device times are added as ``_t_<key>``.
     """
-    df = parse_payload(snapshots)
-    df = df.select("*", meter_id_of(F.col("_raw.unique_id")).alias("meter_id"), *typed_payload_columns())
+    # As in parse_payload, a one-element generator keeps the typed values from
+    # being worked out again for each check that reads them.
+    typed = F.explode(F.array(F.struct(meter_id_of(F.col("_raw.unique_id")).alias("meter_id"), *typed_payload_columns()))).alias("_typed")
+    df = parse_payload(snapshots).select("*", typed).select("*", "_typed.*").drop("_typed")
     for k in PACKED_TIME_KEYS:
         df = df.withColumn(f"_t_{k}", decode_packed_time(F.col(k)))
     raw = {k: F.col(f"_raw.{k}") for k in PAYLOAD_KEYS}
@@ -68,11 +71,12 @@ def reading_validate(snapshots: DataFrame) -> DataFrame:
 
 def reading_rejects(snapshots: DataFrame) -> DataFrame:
     """Rejected snapshot rows with their raw payload and reason (the quarantine table)."""
-    return (
-        validated(snapshots)
-        .where(~F.col("accepted"))
-        .select("seq", "captured_at", "meter_id", "reason", "payload")
-    )
+    return rejected(validated(snapshots))
+
+
+def rejected(validated_rows: DataFrame) -> DataFrame:
+    """The quarantine rows among those of :func:`validated`."""
+    return validated_rows.where(~F.col("accepted")).select("seq", "captured_at", "meter_id", "reason", "payload")
 
 
 def _normalized_columns() -> list[Column]:
@@ -167,23 +171,18 @@ def duplicate_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def late_snapshots(snapshots: DataFrame, buckets: int = 1024) -> DataFrame:
+def late_snapshots(snapshots: DataFrame, range_width: int = 100_000) -> DataFrame:
     """Rows that arrived after a newer snapshot of the same meter had already arrived.
 
     ``newest_before`` is the latest ``captured_at`` among the meter's rows with
-    a smaller ``seq``.  The running maximum is split over ``buckets`` equal
-    ``seq`` ranges: inside a range a window per ``(meter, range)`` gives the
+    a smaller ``seq``.  The running maximum is split over ``seq`` ranges of
+    fixed width: inside a range a window per ``(meter, range)`` gives the
     maximum so far, and a window over one summary row per meter and range
     carries the maximum of all earlier ranges.  No task ever holds all of a
     busy meter's rows.
     """
     df = identified(snapshots).where(F.col("meter_id").isNotNull())
-    lo, hi = df.agg(F.min("seq"), F.max("seq")).first()
-    if lo is None:
-        return df.select("seq", "meter_id", "captured_at", F.col("captured_at").alias("newest_before"),
-                         F.lit(0).cast("long").alias("lateness_seconds")).limit(0)
-    width = max(1, (hi - lo) // buckets + 1)
-    df = df.withColumn("_b", F.floor((F.col("seq") - F.lit(lo)) / F.lit(width)).cast("long"))
+    df = df.withColumn("_b", F.floor(F.col("seq") / F.lit(range_width)))
     inside = Window.partitionBy("meter_id", "_b").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     local = df.withColumn("_lmax", F.max("captured_at").over(inside))
     ranges = df.groupBy("meter_id", "_b").agg(F.max("captured_at").alias("_rmax"))
@@ -199,3 +198,16 @@ def late_snapshots(snapshots: DataFrame, buckets: int = 1024) -> DataFrame:
         newest.alias("newest_before"),
         F.floor(micros / F.lit(1_000_000)).cast("long").alias("lateness_seconds"),
     ).where(F.col("newest_before") > F.col("captured_at"))
+
+
+def staged(validated_rows: DataFrame) -> DataFrame:
+    """Validated snapshots written to the shared work folder and read back.
+
+    Rejects, readings and their dates are all taken from these rows, so each
+    payload is parsed once, and the wide typed rows are plain columns for every
+    later step.
+    """
+    spark = validated_rows.sparkSession
+    path = new_work_dir(spark, "validated")
+    validated_rows.write.parquet(path)
+    return spark.read.parquet(path)

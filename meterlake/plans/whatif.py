@@ -3,15 +3,14 @@
 Each function takes the readings table (and, where it matters, a scenario
 table) and returns the finished result.  The plans share one shape: one scan
 of three reading columns, counter steps from :mod:`meterlake.operators.counters`,
-then the exact chunked balance of :mod:`meterlake.operators.balance`, with the
-scenarios broadcast after the readings have been grouped into chunks so that
-the history is shuffled once whatever the number of scenarios.
+then the exact chunked balance of :mod:`meterlake.operators.balance`, which pairs
+scenarios with readings only after the last shuffle of the history, so that it
+is shuffled equally often whatever the number of scenarios.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +21,6 @@ from meterlake.operators import balance
 from meterlake.operators.counters import counter_deltas
 from meterlake.schemas import default_scenarios
 
-# The same totals by plain sequential recursion in SQL, for checking the
-# parallel scan against an independent algorithm on another engine.
-SCENARIO_TOTALS_SQL = (Path(__file__).parent / "scenario_totals.sql").read_text()
-
 TOTAL_COLUMNS = [
     "total_import_kwh",
     "total_export_kwh",
@@ -124,28 +119,20 @@ def scenario_daily_flows(
     Flows come from the all-history balance (never reset daily) and belong to
     the day of their own reading.  Each figure is an exact sum rounded once.
     """
-    iv = intervals(readings)
-    steps = balance.balance_steps(iv, _scenarios_or_defaults(readings, scenarios))
-    raw = iv.select(
-        "meter_id",
-        "timestamp",
-        (F.col("import_kwh") * 1000).cast("long").alias("i_wh"),
-        (F.col("export_kwh") * 1000).cast("long").alias("e_wh"),
-    )
-    joined = steps.join(raw, ["meter_id", "timestamp"]).withColumn("local_date", local_date("timestamp", day_mode))
-    agg = joined.groupBy("meter_id", "local_date", "scenario_id", "battery_size_kwh", "cp", "dp").agg(
+    steps = balance.balance_steps(intervals(readings), _scenarios_or_defaults(readings, scenarios))
+    days = steps.withColumn("local_date", local_date("timestamp", day_mode))
+    agg = days.groupBy("meter_id", "local_date", "scenario_id", "battery_size_kwh", "cp", "dp").agg(
         F.sum("i_wh").alias("i_wh"),
         F.sum("e_wh").alias("e_wh"),
         F.sum("gi").alias("gi"),
         F.sum("ge").alias("ge"),
     )
-    zero = F.lit(0).cast("long")
     return agg.select(
         "meter_id",
         "local_date",
         "battery_size_kwh",
-        wh_to_kwh(F.coalesce(F.col("i_wh"), zero)).alias("import_kwh"),
-        wh_to_kwh(F.coalesce(F.col("e_wh"), zero)).alias("export_kwh"),
+        wh_to_kwh(F.col("i_wh")).alias("import_kwh"),
+        wh_to_kwh(F.col("e_wh")).alias("export_kwh"),
         balance.grid_import_kwh(F.col("gi")).alias("grid_import_kwh"),
         balance.grid_export_kwh(F.col("ge"), F.col("cp"), F.col("dp")).alias("grid_export_kwh"),
     )

@@ -10,7 +10,7 @@ SIZE_DEC = T.DecimalType(5, 1)
 EFF_DEC = T.DecimalType(3, 2)
 NTZ = T.TimestampNTZType()
 
-# The 20 stored measures of a reading, in table order (cumulative counters,
+# The first 18 stored measures of a reading, in table order (cumulative counters,
 # gauges and device statistics), all decimal(10,3).
 MEASURES_BEFORE_PEAK = [
     "total_power_import_kwh",
@@ -117,10 +117,7 @@ FIXED_OFFSET_HOURS = 1
 
 def default_scenarios(spark):
     """The six default battery scenarios as a scenario table."""
-    from decimal import Decimal
-
-    rows = [
-        (i + 1, Decimal(size), Decimal(DEFAULT_CHARGE_EFF), Decimal(DEFAULT_DISCHARGE_EFF))
-        for i, size in enumerate(DEFAULT_SIZES_KWH)
-    ]
-    return spark.createDataFrame(rows, SCENARIO_SCHEMA)
+    # Literal rows, so that the planner knows how small the table is.
+    rows = ", ".join(f"({i}L, {size}, {DEFAULT_CHARGE_EFF}, {DEFAULT_DISCHARGE_EFF})" for i, size in enumerate(DEFAULT_SIZES_KWH, 1))
+    columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in SCENARIO_SCHEMA)
+    return spark.sql(f"SELECT {columns} FROM VALUES {rows} AS t({', '.join(SCENARIO_SCHEMA.fieldNames())})")

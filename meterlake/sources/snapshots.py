@@ -16,16 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterlake.functions.json import json_object, kind_of
 from meterlake.schemas import PAYLOAD_FIELDS, PAYLOAD_KEYS, SNAPSHOT_SCHEMA
 
-_CORRUPT = "_corrupt"
-
-# Raw text of the meter id and of every required key, plus the parser's
-# corrupt-record field.  Everything else in the payload is ignored.
+# Raw text of the meter id and of every required key.  Everything else in the
+# payload is ignored.
 RAW_SCHEMA = T.StructType(
     [T.StructField("unique_id", T.StringType())]
     + [T.StructField(k, T.StringType()) for k in PAYLOAD_KEYS]
-    + [T.StructField(_CORRUPT, T.StringType())]
 )
 
 
@@ -35,51 +33,51 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in SNAPSHOT_SCHEMA.fields])
 
 
+def read_landed_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot rows from landed JSON files, one record per line.
+
+    A record has ``seq``, ``captured_at`` (ISO 8601, UTC) and ``payload``, the
+    response body as text.  Keys may come in any order; unknown ones are
+    ignored.
+    """
+    records = spark.read.schema("seq long, captured_at string, payload string").json(folder)
+    return records.withColumn("captured_at", F.regexp_replace("captured_at", "Z$", "").try_cast("timestamp_ntz"))
+
+
 def _fit(raw: Column, dtype: T.DataType) -> Column:
     """``raw`` cast to ``dtype``, or NULL when it is not a value of that type.
 
     A decimal must be representable exactly (no rounding of extra places); an
     integer must be integral and in range.
     """
-    exact = raw.try_cast(T.DecimalType(38, 10))
+    wide = T.DecimalType(38, 18)
+    exact = raw.try_cast(wide)
     if isinstance(dtype, T.DecimalType):
         typed = raw.try_cast(dtype)
-        return F.when(typed.isNotNull() & (typed.cast(T.DecimalType(38, 10)) == exact), typed)
+        return F.when(typed.isNotNull() & (typed.cast(wide) == exact), typed)
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         integral = exact.isNotNull() & (exact == F.floor(exact))
         return F.when(integral, exact.try_cast(dtype))
     return raw.try_cast(dtype)
 
 
-def spread_for_parsing(snapshots: DataFrame) -> DataFrame:
-    """Snapshot rows over at least as many partitions as the cluster has cores.
-
-    Parsing and checking JSON is CPU-bound.  A large landing folder already
-    arrives in many splits and is left alone; a small batch that arrives in
-    one or two splits is spread round-robin first, so every core parses.
-    """
-    if snapshots.isStreaming:
-        return snapshots
-    cores = snapshots.sparkSession.sparkContext.defaultParallelism
-    if snapshots.rdd.getNumPartitions() >= cores:
-        return snapshots
-    return snapshots.repartition(cores)
-
-
 def parse_payload(snapshots: DataFrame) -> DataFrame:
-    """Adds ``_raw`` (raw texts of the required keys) and ``parsed``.
+    """Adds ``_raw`` (raw texts of the meter id and the required keys) and ``parsed``.
 
-    ``parsed`` is true when the payload is a JSON object; otherwise every
-    raw field is NULL.
+    ``parsed`` is true when the payload is exactly one JSON object; otherwise
+    every raw field is NULL.  The meter id must be a text.  A required key whose
+    value is not a number keeps quotes around its raw text, which fit no type.
     """
-    j = F.from_json(F.col("payload"), RAW_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    # Parsed once per row: a one-element generator keeps the optimizer from
-    # inlining the parse into every one of the many field reads below.
-    df = spread_for_parsing(snapshots).select("*", F.explode(F.array(j)).alias("_j"))
-    parsed = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull() & F.col("payload").isNotNull()
-    return df.withColumn("parsed", parsed).withColumn(
-        "_raw", F.when(F.col("parsed"), F.col("_j"))
-    ).drop("_j")
+    # A one-element generator keeps the optimizer from repeating the parsing
+    # for every one of the many fields that are read from its result.
+    texts = F.from_json("payload", RAW_SCHEMA)
+    df = snapshots.select("*", F.explode(F.array(F.struct(texts.alias("text"), json_object(F.col("payload")).alias("value")))).alias("_j"))
+    text, value = F.col("_j.text"), F.col("_j.value")
+    fields = [F.when(kind_of(value, "unique_id") == "text", text["unique_id"]).alias("unique_id")]
+    for k in PAYLOAD_KEYS:
+        fields.append(F.when(kind_of(value, k) == "number", text[k]).otherwise(F.concat(F.lit('"'), text[k], F.lit('"'))).alias(k))
+    raw = F.explode(F.array(F.when(value.isNotNull(), F.struct(*fields)))).alias("_raw")
+    return df.select("*", raw).withColumn("parsed", F.col("_raw").isNotNull()).drop("_j")
 
 
 def typed_payload_columns() -> list[Column]:

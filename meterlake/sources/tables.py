@@ -78,6 +78,18 @@ def create_copy(spark: SparkSession, source: DataFrame, path: str, schema: T.Str
     return path
 
 
+def _stage(spark: SparkSession, rows: DataFrame, schema: T.StructType, partition: str) -> tuple[DataFrame, list]:
+    """The rows written to a staging folder, so that they are worked out once, and their partition values.
+
+    The values are a handful of dates, bounded by the batch's time span and
+    never by the size of the table.
+    """
+    staging = new_work_dir(spark, "stage")
+    _for_write(conform(rows, schema), partition).write.partitionBy(partition).parquet(staging)
+    staged = read_table(spark, staging, schema)
+    return staged, [r[0] for r in staged.select(partition).distinct().collect()]
+
+
 def keyed_replace(
     spark: SparkSession,
     path: str,
@@ -92,16 +104,10 @@ def keyed_replace(
     """
     schema, key, partition = table
     ensure_table(spark, path, schema, partition)
-    batch = conform(batch, schema)
-    # The distinct partition values of one batch: a handful of dates, bounded
-    # by the batch's time span, never by the table size.
-    touched = [r[0] for r in batch.select(partition).distinct().collect()]
+    staged, touched = _stage(spark, batch, schema, partition)
     if not touched:
         return 0
     old = read_table(spark, path, schema).where(F.col(partition).isin(touched))
-    staging = new_work_dir(spark, "stage")
-    _for_write(batch, partition).write.partitionBy(partition).parquet(staging)
-    staged = read_table(spark, staging, schema)
     collides = old.select(*key).join(staged.select(*key), key, "left_semi").limit(1).count() > 0
     if not collides:
         staged.write.mode("append").partitionBy(partition).parquet(path)
@@ -128,11 +134,14 @@ def append_new_keys(
     """Appends the rows of ``rows`` whose key is not yet in the table (one row per key)."""
     schema, key, partition = table
     ensure_table(spark, path, schema, partition)
-    existing = read_table(spark, path, schema).select(*key)
-    fresh = conform(rows, schema).join(existing, key, "left_anti")
-    staging = new_work_dir(spark, "stage")
-    _for_write(fresh, partition).write.partitionBy(partition).parquet(staging)
-    read_table(spark, staging, schema).write.mode("append").partitionBy(partition).parquet(path)
+    staged, touched = _stage(spark, rows, schema, partition)
+    if not touched:
+        return
+    existing = read_table(spark, path, schema).where(F.col(partition).isin(touched)).select(*key)
+    # Worked out in full before the table changes, because the table is read for it.
+    fresh, found = _stage(spark, staged.join(existing, key, "left_anti"), schema, partition)
+    if found:
+        fresh.write.mode("append").partitionBy(partition).parquet(path)
 
 
 def table_scan(spark: SparkSession, readings_path: str, whatif_path: str) -> DataFrame:

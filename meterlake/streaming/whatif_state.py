@@ -1,177 +1,51 @@
-"""Battery what-if totals kept current as readings stream in, without rescanning history.
+"""The running what-if state of every meter: one micro-batch of readings applied to the last state.
 
-Per meter, Structured Streaming keeps a small state: the last applied reading
-(time and both counters), the raw step sums, a count of late rows, and for
-every scenario the exact balance and the two grid numerators (the integer
-units of :mod:`meterlake.operators.balance`).  Each micro-batch groups the new
-readings by meter (``applyInPandasWithState``), sorts one meter's rows by time
-and folds them into its state.  The state size is fixed per meter, so it
-never grows with history.
-
-A row at or before the meter's last applied time cannot be applied any more
-(the balance has moved on): it is counted in ``late_rows``.  While
-``late_rows`` is 0 every figure equals the batch what-if over the same rows;
-otherwise the batch job is the authority and a new checkpoint rebuilds the
-state.
+A state row holds one meter and scenario: the last applied reading, the exact
+sums and the exact balance of :mod:`meterlake.plans.incremental`, and how many
+rows came too late.  New readings go through the same parallel scan as the
+batch what-if, started from the saved balance, so a busy meter is spread over
+many tasks here too.
 """
 
 from __future__ import annotations
 
-import decimal
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
-from meterlake.operators.balance import IMPORT_DEN
-from meterlake.schemas import DEFAULT_CHARGE_EFF, DEFAULT_DISCHARGE_EFF, DEFAULT_SIZES_KWH
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("last_us", T.LongType()),
-        T.StructField("last_imp", T.LongType()),
-        T.StructField("last_exp", T.LongType()),
-        T.StructField("imp_sum", T.LongType()),
-        T.StructField("exp_sum", T.LongType()),
-        T.StructField("late_rows", T.LongType()),
-        T.StructField("balance", T.ArrayType(T.LongType())),
-        T.StructField("grid_in", T.ArrayType(T.LongType())),
-        T.StructField("grid_out", T.ArrayType(T.LongType())),
-    ]
-)
+from meterlake.operators import balance
+from meterlake.plans.incremental import STATE_COLUMNS, states_of
+from meterlake.schemas import READING_KEY, default_scenarios
 
-OUTPUT_SCHEMA = T.StructType(
-    [T.StructField("meter_id", T.StringType()), T.StructField("battery_size_kwh", T.DecimalType(5, 1))]
-    + [
-        T.StructField(c, T.DecimalType(10, 3))
-        for c in [
-            "total_import_kwh",
-            "total_export_kwh",
-            "grid_import_kwh",
-            "grid_export_kwh",
-            "import_saved_kwh",
-            "export_avoided_kwh",
-        ]
-    ]
-    + [T.StructField("late_rows", T.LongType())]
+#: As written for each micro-batch; ``batch_id`` is the folder's.
+STATE_SCHEMA = (
+    "meter_id string, date date, scenario_id long, battery_size_kwh decimal(5,1), cp long, dp long, last_ts timestamp_ntz, "
+    "last_imp decimal(10,3), last_exp decimal(10,3), imp_wh long, exp_wh long, gi long, ge long, S long, late_rows long, batch_id long"
 )
 
 
-def scenario_params(
-    sizes_kwh: list[str] = DEFAULT_SIZES_KWH,
-    charge_eff: str = DEFAULT_CHARGE_EFF,
-    discharge_eff: str = DEFAULT_DISCHARGE_EFF,
-) -> list[tuple[decimal.Decimal, int, int, int]]:
-    """``(size, cp, dp, cap)`` per scenario in the integer units of the balance scan."""
-    cp = decimal.Decimal(charge_eff) * 100
-    dp = decimal.Decimal(discharge_eff) * 100
-    if cp != int(cp) or dp != int(dp):
-        raise ValueError("efficiencies must be whole percentages")
-    out = []
-    for s in sizes_kwh:
-        size = decimal.Decimal(s)
-        cap_wh = size * 1000
-        if cap_wh != int(cap_wh):
-            raise ValueError("battery sizes must be whole Wh")
-        out.append((size, int(cp), int(dp), int(dp) * 100 * int(cap_wh)))
-    return out
-
-
-def _wh(v) -> int | None:
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    return int(decimal.Decimal(v) * 1000)
-
-
-def _round_div(n: int, den: int) -> int:
-    """``n / den`` rounded half away from zero, in exact integers."""
-    mag = (2 * abs(n) + den) // (2 * den)
-    return -mag if n < 0 else mag
-
-
-def _kwh(wh: int) -> decimal.Decimal:
-    return decimal.Decimal(wh).scaleb(-3).quantize(decimal.Decimal("0.001"))
-
-
-def fold_meter(params: list[tuple[decimal.Decimal, int, int, int]]):
-    """The per-meter state function for ``applyInPandasWithState``."""
-
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n = len(params)
-        if state.exists:
-            last_us, last_imp, last_exp, imp_sum, exp_sum, late, bal, gin, gout = state.get
-            bal, gin, gout = list(bal), list(gin), list(gout)
-        else:
-            last_us, last_imp, last_exp, imp_sum, exp_sum, late = None, None, None, 0, 0, 0
-            bal, gin, gout = [0] * n, [0] * n, [0] * n
-        frames = [b for b in batches if len(b)]
-        if frames:
-            pdf = pd.concat(frames, ignore_index=True)
-            us = pd.to_datetime(pdf["timestamp"]).astype("int64") // 1000
-            # With arrival numbers, the last-arrived row of a second is applied
-            # first; later rows of the same second then count as late.
-            if "seq" in pdf.columns:
-                pdf = pdf.assign(_us=us).sort_values(["_us", "seq"], ascending=[True, False], kind="stable")
-            else:
-                pdf = pdf.assign(_us=us).sort_values("_us", kind="stable")
-            for t, imp_v, exp_v in zip(pdf["_us"], pdf["total_power_import_kwh"], pdf["total_power_export_kwh"]):
-                t = int(t)
-                if last_us is not None and t <= last_us:
-                    late += 1
-                    continue
-                imp, exp = _wh(imp_v), _wh(exp_v)
-                i = e = None
-                if last_us is not None and None not in (imp, exp, last_imp, last_exp):
-                    i, e = imp - last_imp, exp - last_exp
-                    imp_sum += i
-                    exp_sum += e
-                ip = max(i or 0, 0)
-                ep = max(e or 0, 0)
-                for k, (_size, cp, dp, cap) in enumerate(params):
-                    u = cp * dp * ep
-                    v = IMPORT_DEN * ip
-                    s = bal[k]
-                    gin[k] += max(v - s, 0)
-                    gout[k] += max(u - (cap - s), 0)
-                    bal[k] = min(max(s + (u if u > 0 else -v), 0), cap)
-                last_us, last_imp, last_exp = t, imp, exp
-        state.update((last_us, last_imp, last_exp, imp_sum, exp_sum, late, bal, gin, gout))
-        rows = []
-        for k, (size, cp, dp, _cap) in enumerate(params):
-            ud = cp * dp
-            rows.append(
-                (
-                    key[0],
-                    size,
-                    _kwh(imp_sum),
-                    _kwh(exp_sum),
-                    _kwh(_round_div(gin[k], IMPORT_DEN)),
-                    _kwh(_round_div(gout[k], ud)),
-                    _kwh(_round_div(imp_sum * IMPORT_DEN - gin[k], IMPORT_DEN)),
-                    _kwh(_round_div(exp_sum * ud - gout[k], ud)),
-                    late,
-                )
-            )
-        yield pd.DataFrame(rows, columns=[f.name for f in OUTPUT_SCHEMA.fields])
-
-    return fold
-
-
-def stream_scenario_totals(readings: DataFrame, params=None) -> DataFrame:
-    """Streaming what-if totals per meter and scenario, updated each micro-batch.
+def apply_readings(batch: DataFrame, state: DataFrame | None = None, scenarios: DataFrame | None = None) -> DataFrame:
+    """The state after a batch of readings, applied per meter in time order.
 
-    When ``readings`` carries a ``seq`` arrival number, the last-arrived
-    reading of a second is the one applied within a micro-batch.
+    A row at or before its meter's last applied time, or a second one of the
+    same time, is late: it is counted in ``late_rows`` and not applied.
     """
-    params = params or scenario_params()
-    cols = ["meter_id", "timestamp", "total_power_import_kwh", "total_power_export_kwh"]
-    rows = readings.select(*cols, *(["seq"] if "seq" in readings.columns else []))
-    return rows.groupBy("meter_id").applyInPandasWithState(
-        fold_meter(params),
-        outputStructType=OUTPUT_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    scenarios = default_scenarios(batch.sparkSession) if scenarios is None else scenarios
+    fresh, late = batch, batch.select("meter_id")
+    if state is not None:
+        last = state.groupBy("meter_id").agg(F.max("last_ts").alias("last_ts"), F.max("late_rows").alias("late_before"))
+        fresh = batch.join(last.drop("late_before"), "meter_id", "left").where(F.col("last_ts").isNull() | (F.col("timestamp") > F.col("last_ts")))
+    fresh = fresh.dropDuplicates(READING_KEY).checkpoint()
+    counts = late.groupBy("meter_id").agg(F.count("*").alias("n")).unionByName(fresh.groupBy("meter_id").agg((-F.count("*")).alias("n")))
+    if state is not None:
+        counts = counts.unionByName(last.select("meter_id", F.col("late_before").alias("n")))
+    counts = counts.groupBy("meter_id").agg(F.sum("n").alias("late_rows"))
+    nights = states_of(fresh, scenarios, None if state is None else state.select(STATE_COLUMNS))
+    values = [c for c in STATE_COLUMNS if c not in ("meter_id", "scenario_id", "date")]
+    newest = nights.groupBy("meter_id", "scenario_id").agg(F.max("date").alias("date"), *(F.max_by(c, "date").alias(c) for c in values))
+    return newest.join(counts, "meter_id").select(*STATE_COLUMNS, "late_rows")
+
+
+def totals(state: DataFrame) -> DataFrame:
+    """What-if totals per meter and size, each rounded once, with the number of late rows."""
+    columns = ["total_import_kwh", "total_export_kwh", "grid_import_kwh", "grid_export_kwh", "import_saved_kwh", "export_avoided_kwh"]
+    return balance.rounded_totals(state, "late_rows").select("meter_id", "battery_size_kwh", *columns, "late_rows")

@@ -55,6 +55,15 @@ def test_reasons_follow_check_order(spark):
         (10, 9, payload(montly_power_peak_timestamp=261326193000)),
         (11, 10, payload(active_tariff="two")),
         (12, 11, payload(total_gas_m3=None)),
+        (13, 12, payload(active_power_w="77")),
+        (14, 13, payload(unique_id=123)),
+        (15, 14, payload(unique_id={"id": METER})),
+        (16, 15, payload(unique_id="\t")),
+        (17, 16, payload() + " junk"),
+        (18, 17, payload(active_current_a=1.00000000001)),
+        (19, 18, payload(active_tariff="2")),
+        (20, 19, payload() + "," + payload()),
+        (21, 20, " \n" + payload() + "\n"),
     ]
     got = {r.seq: (r.accepted, r.reason, r.meter_id) for r in ingest.reading_validate(frame(spark, rows)).collect()}
     assert got[1] == (True, None, METER.upper())
@@ -70,6 +79,12 @@ def test_reasons_follow_check_order(spark):
     assert got[10][1] == "bad_time:montly_power_peak_timestamp"
     assert got[11][1] == "unfit:active_tariff"
     assert got[12][1] == "missing:total_gas_m3"
+    assert got[13] == (False, "unfit:active_power_w", METER.upper())
+    assert got[14][1] == got[15][1] == got[16][1] == "missing_meter_id"
+    assert got[17][1] == got[20][1] == "bad_json"
+    assert got[18][1] == "unfit:active_current_a"
+    assert got[19][1] == "unfit:active_tariff"
+    assert got[21][0]
 
 
 def test_normalize_renames_decodes_and_cuts_seconds(spark):
