@@ -118,7 +118,7 @@ def latest_per_key(rows: DataFrame, order: str = "seq", key: list[str] | None =
 
 def snapshot_dedupe(snapshots: DataFrame) -> DataFrame:
     """The batch an upsert applies: the last-arrived accepted snapshot per meter and second."""
-    return latest_per_key(reading_normalize(snapshots))
+    return latest_per_key(normalize_accepted(staged(validated(snapshots))))
 
 
 def conflicting_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def conflicting_snapshots(snapshots: DataFrame) -> DataFrame:
     ``versions`` counts distinct rows over the 23 stored values, NULL equal to
     NULL.
     """
-    rows = reading_normalize(snapshots)
+    rows = normalize_accepted(staged(validated(snapshots)))
     values = F.struct(*STORED_VALUES)
     return (
         rows.groupBy(*READING_KEY)
