@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from meterlake.llm import bpe, decontamination, language, passages, quality, sharding, simhash, toxicity, warc
 from meterlake.session import new_work_dir, shared_dir
 
-
 #: Rank file below the tokenizer folder.
 RANKS = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 24
@@ -59,7 +58,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from the labelled ones that are not held out."""
     documents = table(spark, tables_dir, "documents")
     labels = table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(documents, labels)
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )

@@ -76,7 +76,8 @@ def fit_weights(texts: list[bytes | None], labels: np.ndarray, weights: np.ndarr
 
 
 def fit_toxicity(
-    labelled: DataFrame,
+    documents: DataFrame,
+    labels: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
@@ -84,15 +85,17 @@ def fit_toxicity(
     smoothing: float = 1e-3,
     steps: int = 150,
 ) -> ToxicityModel:
-    """Fit the classifier on texts labelled 1 (toxic) or 0; other labels are ignored.
+    """Fit the classifier on documents that ``labels`` marks 1 (toxic) or 0; other labels are ignored.
 
     Fits on at most about ``texts_per_label`` whole texts of each label, chosen
     by a hash of the id and weighted so that scores follow the labels' true
-    shares.  That bound lets one task hold the sample; only the fitted numbers
-    come back.  With one label only, every score is that label's; without any,
+    shares.  That bound lets every task hold the chosen labels, so that texts are
+    picked where they are read, and lets one task hold the picked texts; only
+    the fitted numbers come back.  With one label only, every score is that label's; without any,
     it is one half.
     """
-    chosen = bounded_sample(labelled.where(F.col(label_col).isin(0, 1)), id_col, label_col, texts_per_label)
+    known = labels.select(id_col, label_col).where(F.col(label_col).isin(0, 1))
+    chosen = documents.select(id_col, text_col).join(F.broadcast(bounded_sample(known, id_col, label_col, texts_per_label)), id_col)
 
     def fit(batches):
         rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import math
 import random
+import re
 import zlib
 
 import pytest
@@ -146,7 +147,7 @@ def test_only_long_payloads_are_revisits(spark):
 
 
 def plain_measures(text):
-    words = (text or "").split(" ") if False else [w for w in __import__("re").split(r"[\x20\x09-\x0D]+", text or "") if w]
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
     repeated = {j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(i, i + 3)}
     lines = [line for line in (text or "").split("\n") if line.strip(" \t\r\x0b\x0c")]

@@ -141,7 +141,8 @@ def test_toxicity_of_held_out_texts(spark):
     label = lambda k: int(k % 4 == 0)
     text = lambda k: sentences(rng, plain + rude * label(k), 40)
     labelled = [(k, text(k), label(k)) for k in range(400)] + [(500, "x", None), (501, None, 0)]
-    model = toxicity.fit_toxicity(spark.createDataFrame(labelled, "doc_id long, text string, toxic int"))
+    rows = spark.createDataFrame(labelled, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(rows.drop("toxic"), rows.drop("text"))
     found = toxicity.score_toxicity(documents(spark, [(k, text(k)) for k in range(80)] + [(81, None), (82, "")]), model).collect()
     assert all((r.score >= 0.3) == bool(label(r.doc_id)) for r in found if r.doc_id < 80)
     assert all(0 <= r.score < 0.3 for r in found if r.doc_id > 80)
@@ -150,5 +151,5 @@ def test_toxicity_of_held_out_texts(spark):
 @pytest.mark.parametrize("labels,score", [([], 0.5), ([1, 1], 1.0), ([0], 0.0)])
 def test_toxicity_without_two_labels(spark, labels, score):
     rows = spark.createDataFrame([(k, "text of some length", v) for k, v in enumerate(labels)], "doc_id long, text string, toxic int")
-    found = toxicity.score_toxicity(documents(spark, [(1, "any text")]), toxicity.fit_toxicity(rows)).first()
+    found = toxicity.score_toxicity(documents(spark, [(1, "any text")]), toxicity.fit_toxicity(rows.drop("toxic"), rows.drop("text"))).first()
     assert found.score == pytest.approx(score)
