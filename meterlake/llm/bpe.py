@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import base64
 import heapq
-from itertools import chain
+from array import array
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from meterlake.llm.arrow import map_texts, rows_of
 #: Split pattern that belongs to the vocabulary files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_PIECES = 200_000  # pre-tokens whose ids a task remembers
+CACHED_PIECES = 400_000  # pre-tokens whose ids a task remembers
 STEP, MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 PER_BUCKET = 4  # mean number of tokens that share a displacement
 
@@ -74,50 +75,55 @@ class PerfectHash:
 
 
 class Vocabulary:
-    """Tokens by id, and ids of pre-tokens."""
+    """Tokens by id, ids of whole pre-tokens, and the ranks of byte pairs while a pre-token is merged."""
 
     def __init__(self, tokens: list[bytes]) -> None:
         self.tokens = tokens
         self.hash = PerfectHash(tokens)
+        self.ranks = {token: rank for rank, token in enumerate(tokens)}
 
-    def rank(self, piece: bytes) -> int | None:
-        at = self.hash.find(piece)
-        return at if self.tokens[at] == piece else None
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in vars(self).items() if k != "encoder"}
+
+    @cached_property
+    def encoder(self) -> "Encoder":
+        """One encoder for all tasks that a worker process runs with this vocabulary."""
+        return Encoder(self)
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
-        """Token ids of one pre-token."""
-        whole = self.rank(piece)
-        return self._merge(piece) if whole is None else (whole,)
+        """Token ids of one pre-token: its own if it is a token, else those of its merged bytes."""
+        whole = self.hash.find(piece)
+        return (whole,) if self.tokens[whole] == piece else self._merge(piece)
 
     def _merge(self, piece: bytes) -> tuple[int, ...]:
         """Join neighbouring parts, lowest rank first and leftmost among equals, until no pair is a token."""
-        size = len(piece)
+        size, rank = len(piece), self.ranks.get
         end, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        heap: list[tuple[int, int, int]] = []
-
-        def offer(left: int) -> None:
-            if end[left] < size:
-                stop = end[end[left]]
-                rank = self.rank(piece[left:stop])
-                if rank is not None:
-                    heapq.heappush(heap, (rank, left, stop))
-
-        for i in range(size):
-            offer(i)
+        # The rank of each part joined with the next one; a heap entry that differs from it is out of date.
+        pair = [rank(piece[i : i + 2], -1) for i in range(size - 1)] + [-1]
+        heap = [r << 32 | i for i, r in enumerate(pair) if r >= 0]
+        heapq.heapify(heap)
         while heap:
-            _, left, stop = heapq.heappop(heap)
+            entry = heapq.heappop(heap)
+            left = entry & 0xFFFFFFFF
+            if pair[left] != entry >> 32:
+                continue
             middle = end[left]
-            if middle == 0 or middle >= size or end[middle] != stop:
-                continue  # one of the two parts has been merged since
-            end[left], end[middle] = stop, 0
+            stop = end[left] = end[middle]
+            pair[middle] = pair[left] = -1
             if stop < size:
                 before[stop] = left
-            offer(left)
-            if before[left] >= 0:
-                offer(before[left])
+                r = pair[left] = rank(piece[left : end[stop]], -1)
+                if r >= 0:
+                    heapq.heappush(heap, r << 32 | left)
+            first = before[left]
+            if first >= 0:
+                r = pair[first] = rank(piece[first:stop], -1)
+                if r >= 0:
+                    heapq.heappush(heap, r << 32 | first)
         out, at = [], 0
         while at < size:
-            out.append(self.rank(piece[at : end[at]]))
+            out.append(self.ranks[piece[at : end[at]]])
             at = end[at]
         return tuple(out)
 
@@ -126,21 +132,21 @@ class Vocabulary:
 
 
 class Encoder(dict):
-    """Ids of pre-tokens, worked out once per distinct pre-token."""
+    """Ids of pre-tokens, worked out once per distinct pre-token and kept as 32-bit numbers in bytes."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__()
         self.vocabulary = vocabulary
         self.split = regex.compile(SPLIT_PATTERN).findall
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_PIECES:
             self.clear()
-        self[piece] = ids = self.vocabulary.encode(piece.encode())
+        self[piece] = ids = array("i", self.vocabulary.encode(piece.encode())).tobytes()
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), np.int32)
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -153,10 +159,10 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, id_col: str = "do
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def each():
-        encoder = Encoder(shared.value)
+        encoder = shared.value.encoder
 
         def work(batch: pa.RecordBatch) -> dict:
-            ids = [np.array(encoder.encode((t.as_py() or b"").decode(errors="replace")), np.int32) for t in batch.column("text")]
+            ids = [encoder.encode((t.as_py() or b"").decode(errors="replace")) for t in batch.column("text")]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             return {"id": batch.column("id"), "token_ids": pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))}
 
