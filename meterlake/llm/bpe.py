@@ -24,7 +24,7 @@ from meterlake.llm.arrow import map_texts, rows_of
 #: Split pattern that belongs to the vocabulary files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_PIECES = 400_000  # pre-tokens whose ids a task remembers
+CACHED_PIECES = 300_000  # pre-tokens whose ids a task remembers, and as many earlier ones
 STEP, MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 PER_BUCKET = 4  # mean number of tokens that share a displacement
 
@@ -132,17 +132,26 @@ class Vocabulary:
 
 
 class Encoder(dict):
-    """Ids of pre-tokens, worked out once per distinct pre-token and kept as 32-bit numbers in bytes."""
+    """Ids of pre-tokens, worked out once per distinct pre-token and kept as 32-bit numbers in bytes.
+
+    When the memory is full, it becomes the earlier one, from which pre-tokens
+    that occur again are taken over; the rest is forgotten with it.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__()
         self.vocabulary = vocabulary
+        self.earlier: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT_PATTERN).findall
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_PIECES:
+            self.earlier = dict(self)
             self.clear()
-        self[piece] = ids = array("i", self.vocabulary.encode(piece.encode())).tobytes()
+        ids = self.earlier.get(piece)
+        if ids is None:
+            ids = array("i", self.vocabulary.encode(piece.encode())).tobytes()
+        self[piece] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:

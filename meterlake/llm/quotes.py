@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.arrow import map_texts, rows_of
-from meterlake.llm.components import connected_components
 from meterlake.session import shared_dir
 
 MARKS = re.compile(r"(?:[ \t]*>)+ ?")
@@ -54,6 +53,25 @@ def passage_hash(*passages: str) -> bytes | None:
     return xxhash.xxh3_128_digest("\n".join(words).encode()) if words[0] else None
 
 
+def conversation_starts(parents: DataFrame) -> DataFrame:
+    """The first message above every reply, as ``id`` and ``conversation_id``.
+
+    ``parents`` has one ``parent_id`` per ``id``.  In each pass a message takes
+    over where its present start points to, so the way up halves every time.
+    """
+    starts = parents.select("id", F.col("parent_id").alias("conversation_id"))
+    while True:
+        above = starts.select(F.col("id").alias("conversation_id"), F.col("conversation_id").alias("higher"))
+        starts = (
+            starts.join(above, "conversation_id", "left")
+            .select("id", F.coalesce("higher", "conversation_id").alias("conversation_id"), F.col("higher").isNotNull().alias("moved"))
+            .checkpoint()
+        )
+        if not starts.agg(F.max("moved")).first()[0]:
+            return starts.drop("moved")
+        starts = starts.drop("moved")
+
+
 def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """Put every message into its conversation, without the text it quotes.
 
@@ -104,7 +122,7 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
         .agg(F.min("parent_id").alias("parent_id"))
         .checkpoint()
     )
-    groups = connected_components(parents).withColumnsRenamed({"node": "id", "component": "conversation_id"})
+    groups = conversation_starts(parents)
     return (
         parsed.select("id", "own_text")
         .join(parents, "id", "left")
