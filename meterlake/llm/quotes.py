@@ -58,18 +58,22 @@ def conversation_starts(parents: DataFrame) -> DataFrame:
 
     ``parents`` has one ``parent_id`` per ``id``.  In each pass a message takes
     over where its present start points to, so the way up halves every time.
+    Messages that have arrived take no part in later passes.
     """
-    starts = parents.select("id", F.col("parent_id").alias("conversation_id"))
+    rising = starts = parents.select("id", F.col("parent_id").alias("conversation_id"))
+    arrived = starts.limit(0)
     while True:
         above = starts.select(F.col("id").alias("conversation_id"), F.col("conversation_id").alias("higher"))
-        starts = (
-            starts.join(above, "conversation_id", "left")
+        step = (
+            rising.join(above, "conversation_id", "left")
             .select("id", F.coalesce("higher", "conversation_id").alias("conversation_id"), F.col("higher").isNotNull().alias("moved"))
             .checkpoint()
         )
-        if not starts.agg(F.max("moved")).first()[0]:
-            return starts.drop("moved")
-        starts = starts.drop("moved")
+        arrived = arrived.unionByName(step.where(~F.col("moved")).drop("moved"))
+        rising = step.where("moved").drop("moved")
+        if rising.isEmpty():
+            return arrived
+        starts = arrived.unionByName(rising)
 
 
 def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
