@@ -2,17 +2,21 @@
 
 Each rule rejects documents whose measure reaches a cutoff.  Cutoffs are chosen
 per stratum from labelled documents: the strictest for which an exact binomial
-test shows that the rule rejects no more than its share of good documents.
+test shows that all rules together reject no more than a given share of good
+documents.
 Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.session import shared_dir
+
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 A_WORD = r"[^\x20\x09-\x0D]"
 
@@ -109,6 +113,31 @@ def binomial_tail(hits: Column, trials: Column, rate: float) -> Column:
     return F.when(hits < trials * rate, F.exp(last) * sums).otherwise(F.lit(1.0))
 
 
+def ladder_of(counts: dict[tuple[str, int], tuple[int, int]], rules: Iterable[str]) -> tuple[list[tuple[str, int]], int]:
+    """The order in which to tighten rules: each rung lowers one rule's cutoff to a step.
+
+    ``counts`` has the good and bad documents at each rule's steps.  The next
+    rung is always the one that rejects the most further bad documents for each
+    further good one; of equals, the one that rejects fewer good documents, then
+    the lowest cutoff.  Also returns how many rungs reject bad documents; they come
+    first.
+    """
+    at, ladder, useful = dict.fromkeys(rules, STEPS + 1), [], 0
+    while any(at.values()):
+        moves = []
+        for rule, start in at.items():
+            good = bad = 0
+            for step in range(start - 1, -1, -1):
+                g, b = counts.get((rule, step), (0, 0))
+                good, bad = good + g, bad + b
+                moves.append((-bad / (good + 1), good, step, rule))
+        gain, _, step, rule = min(moves)
+        at[rule] = step
+        ladder.append((rule, step))
+        useful += gain < 0
+    return ladder, useful
+
+
 def controlled_cutoffs(
     labelled: DataFrame,
     stratum_col: str,
@@ -116,44 +145,48 @@ def controlled_cutoffs(
     max_rejected: float = 0.05,
     risk: float = 0.05,
     rules: dict[str, float] = RULES,
+    ordering: Column | None = None,
 ) -> DataFrame:
-    """The strictest cutoff of each rule that is proven safe in each stratum.
+    """The strictest useful cutoffs that are together proven safe in each stratum.
 
     ``labelled`` has the measures named in ``rules``, a stratum (null is one of
-    its own) and 1 for good documents.  Returns ``stratum``, ``rule`` and
-    ``cutoff``; a rule without a safe cutoff in a stratum has no row there.
+    its own) and 1 for good documents, 0 for bad ones.  Returns ``stratum``,
+    ``rule`` and ``cutoff``; a rule that rejects nothing in a stratum has no row
+    there.
 
     With probability ``1 - risk`` at least, no stratum loses more than
-    ``max_rejected`` of its good documents: each of the rules may reject an
-    equal part of that, and the risk is divided by the number of rules and
-    strata (Bonferroni).  The cutoffs of one rule are tested from the most
-    lenient on and stop at the first that fails, which needs no further
-    correction.
+    ``max_rejected`` of its good documents to all rules together.  The documents
+    where ``ordering`` is true, by default a random half, decide for all strata
+    in which order the rules are tightened.  The others test each stratum's loss
+    along that order, from the most lenient cutoffs on, up to the first that
+    fails.  As the order does not depend on them, only the number of strata
+    divides the risk (Bonferroni).  Where tightening rejects no more bad documents,
+    it goes on only as far as it costs no good one.
     """
-    good = labelled.where(F.col(good_col) == 1)
-    step = F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), F.least(F.floor(F.col(r) / w), F.lit(STEPS)).alias("step")) for r, w in rules.items())))
-    counts = good.select(F.col(stratum_col).alias("stratum"), step.alias("x")).groupBy("stratum", "x.rule", "x.step").agg(F.count("*").alias("n"))
-    whole = Window.partitionBy("stratum", "rule")
-    above = whole.orderBy(F.desc("step"))
-    # A cutoff at a step that no good document has rejects as many as the next higher one that some have.
-    reached = counts.select(
-        "stratum",
-        "rule",
-        "step",
-        F.sum("n").over(whole).alias("trials"),
-        F.sum("n").over(above).alias("rejected"),
-    )
-    lenient = reached.groupBy("stratum", "rule").agg(F.lit(STEPS + 1).alias("step"), F.max("trials").alias("trials"), F.lit(0).alias("rejected"))
-    tests = reached.unionByName(lenient)
-    strata = good.select(stratum_col).distinct().count()
-    level = risk / (len(rules) * max(1, strata))
-    safe = binomial_tail(F.col("rejected"), F.col("trials"), max_rejected / len(rules)) <= level
-    # The cutoff lies one step above the next step that good documents have.
-    chosen = tests.withColumns({"safe": safe, "next": F.lead("step", 1, -1).over(above) + 1}).where("safe")
-    width = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))
-    return chosen.groupBy("stratum", "rule").agg(F.min("next").alias("step")).where((F.col("step") > 0) & (F.col("step") <= STEPS)).select(
-        "stratum", "rule", (F.col("step") * width[F.col("rule")]).alias("cutoff")
-    )
+    shared_dir(labelled.sparkSession)
+    steps = {r: F.least(F.floor(F.col(r) / w), F.lit(STEPS)).cast("int") for r, w in rules.items()}
+    ordering = F.rand(1) < 0.5 if ordering is None else ordering
+    stepped = labelled.select(
+        F.col(stratum_col).alias("stratum"), F.col(good_col).alias("good"), ordering.alias("ordering"), F.create_map(*(x for r, s in steps.items() for x in (F.lit(r), s))).alias("steps")
+    ).checkpoint()
+    found = stepped.where("ordering").select("good", F.explode("steps").alias("rule", "step")).groupBy("rule", "step")
+    counts = found.agg(F.count_if(F.col("good") == 1).alias("good"), F.count_if(F.col("good") == 0).alias("bad")).collect()
+    ladder, useful = ladder_of({(r["rule"], r["step"]): (r["good"], r["bad"]) for r in counts}, rules)
+
+    # The first rung that rejects a document, by each rule's step; a rung rejects all that earlier ones do.
+    first = {r: [next(k for k, (rule, low) in enumerate(ladder) if rule == r and low <= step) for step in range(STEPS + 1)] for r in rules}
+    rung = F.array_min(F.array(*(F.get(F.lit(first[r]), F.col("steps")[r]) for r in rules)))
+    tested = stepped.where(~F.col("ordering") & (F.col("good") == 1)).groupBy("stratum", rung.alias("rung")).agg(F.count("*").alias("n"))
+    whole = Window.partitionBy("stratum")
+    reached = tested.select("stratum", "rung", F.sum("n").over(whole).alias("trials"), F.sum("n").over(whole.orderBy("rung")).alias("rejected"))
+    # Rungs up to the next one that rejects a good document reject as many as this one.
+    lenient = reached.groupBy("stratum").agg(F.lit(-1).alias("rung"), F.max("trials").alias("trials"), F.lit(0).alias("rejected"))
+    level = risk / max(1, stepped.where("good = 1").select("stratum").distinct().count())
+    safe = binomial_tail(F.col("rejected"), F.col("trials"), max_rejected) <= level
+    following = F.lead("rung", 1, len(ladder)).over(whole.orderBy("rung"))
+    last = reached.unionByName(lenient).withColumns({"safe": safe, "last": following - 1}).where(F.col("safe") & (F.col("rung") < useful)).groupBy("stratum").agg(F.max("last").alias("last"))
+    rungs = labelled.sparkSession.createDataFrame([(k, r, s * rules[r]) for k, (r, s) in enumerate(ladder)], "rung int, rule string, cutoff double")
+    return last.join(F.broadcast(rungs), F.col("rung") <= F.col("last")).groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, stratum_col: str, rules: dict[str, float] = RULES) -> DataFrame:

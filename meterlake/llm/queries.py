@@ -135,7 +135,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     measured = quality.text_measures(table(spark, tables_dir, "documents"), keep=("lang",)).checkpoint()
     labels = table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("good"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    cutoffs = quality.controlled_cutoffs(measured.where(~failed).join(labels, "doc_id"), "lang", "good")
+    ordering = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    cutoffs = quality.controlled_cutoffs(measured.where(~failed).join(labels, "doc_id"), "lang", "good", ordering=ordering)
     return quality.apply_cutoffs(measured, cutoffs, "lang").select(
         "doc_id",
         "n_words",

@@ -191,6 +191,17 @@ def test_cutoffs_spare_good_documents(spark):
     assert {r.doc_id: r.rejected_by for r in judged} == {1: ["value"], 2: [], 3: [], 4: ["value"], 5: []}
 
 
+def test_rules_share_one_allowance_in_small_strata(spark):
+    """300 good documents are too few to prove a fifth of the allowance for each of five rules."""
+    rules = dict.fromkeys("abcde", 0.01)
+    rows = [(s, *[0.001] * 5, 1) for s in ("big",) * 2000 + ("small",) * 300]
+    rows += [(s, *[0.9 if r == k % 5 else 0.001 for r in range(5)], 0) for s in ("big", "small") for k in range(50)]
+    labelled = spark.createDataFrame(rows, "lang string, a double, b double, c double, d double, e double, good int")
+    judged = quality.apply_cutoffs(labelled, quality.controlled_cutoffs(labelled, "lang", "good", rules=rules), "lang", rules)
+    rejected = judged.where(F.size("rejected_by") > 0).groupBy("lang", "good").count().collect()
+    assert sorted(tuple(r) for r in rejected) == [("big", 0, 50), ("small", 0, 50)]
+
+
 def quoted(text, opening="On Friday Ann wrote:"):
     return f"\n\n{opening}\n" + "\n".join(f"> {line}" if not line.startswith(">") else f">{line}" for line in text.split("\n"))
 
