@@ -10,8 +10,11 @@ import json
 from decimal import Decimal
 
 from meterlake.operators import ingest
-from meterlake.schemas import MEASURES_BEFORE_PEAK, SNAPSHOT_SCHEMA
+from meterlake.plans import incremental
+from meterlake.schemas import MEASURES_BEFORE_PEAK, READING_SCHEMA, SNAPSHOT_SCHEMA
+from meterlake.sources import tables
 from meterlake.sources.snapshots import snapshot_scan
+from meterlake.streaming import live
 
 METER = "5a51aa0000000000000000000001"
 
@@ -127,3 +130,20 @@ def test_duplicates_and_late_arrivals(spark):
     assert [(d.first_seq, d.last_seq, d.copies) for d in dup] == [(1, 2, 2)]
     late = ingest.late_snapshots(frame(spark, rows)).collect()
     assert [(r.seq, r.lateness_seconds) for r in late] == [(3, 10)]
+
+
+def test_what_if_counts_files_that_land_late_with_smaller_seq(spark, tmp_path):
+    landing, readings, rejects, checkpoint = (str(tmp_path / n) for n in ("landing", "readings", "rejects", "checkpoint"))
+    tables.ensure_table(spark, readings, READING_SCHEMA, "reading_date")
+    stored = tables.read_table(spark, readings, READING_SCHEMA)
+    states, batch = incremental.night_states(stored), -1
+    newer = [(10, 0, payload(total_power_import_kwh=200.0)), (11, 900, payload(total_power_import_kwh=203.0))]
+    older = [(1, -90_000, payload(total_power_import_kwh=150.0)), (2, 300, payload(total_power_import_kwh=202.0))]
+    for rows in (newer, older):
+        frame(spark, rows).write.mode("append").parquet(landing)
+        live.snapshot_ingest_stream(spark, landing, readings, rejects, checkpoint).awaitTermination()
+        states, batch = live.refresh_whatif(spark, readings, states, batch)
+    full = incremental.totals_on(incremental.night_states(tables.read_table(spark, readings, READING_SCHEMA)))
+    got = incremental.totals_on(states)
+    assert {r.total_import_kwh for r in got.collect()} == {Decimal("53.000")}
+    assert sorted(map(str, got.collect())) == sorted(map(str, full.collect()))
