@@ -110,7 +110,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     responses = pages.join(revisits, "page_id", "left").select(
         F.concat(F.lit(name), "page_id").alias("record_id"),
         F.col("url").alias("uri"),
-        F.when(F.col("refers_to").isNull(), F.col("html")).alias("payload"),
+        F.col("html").alias("payload"),
         F.concat(F.lit(name), "refers_to").alias("refers_to"),
     )
     shared_dir(spark)

@@ -101,7 +101,7 @@ def write_archive(responses: DataFrame, path: str, date: str = NO_DATE, segment_
 
     ``responses`` has ``record_id`` (a URI), ``uri``, ``payload`` (null is
     empty) and ``refers_to``: the record whose payload this one repeats, or
-    null.  A revisit stores the payload's digest only.  No record holds more
+    null.  A revisit needs its payload too, but stores only the digest of it.  No record holds more
     than ``segment_bytes``, so the size of a file is bounded too.
     """
 

@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from meterlake.llm import quality, quotes, sharding, simhash, warc
+from meterlake.llm import quality, queries, quotes, sharding, simhash, warc
 from meterlake.llm.components import connected_components
 from meterlake.session import new_work_dir, shared_dir
 
@@ -146,6 +146,17 @@ def test_only_long_payloads_are_revisits(spark):
     assert sorted(tuple(r) for r in found.collect()) == [(1, 5), (2, 5)]
 
 
+def test_revisits_carry_the_digest_of_the_repeated_payload(spark, tmp_path, monkeypatch):
+    page = "<p>again</p>" * 100
+    spark.createDataFrame([(1, "u", page), (2, "v", page)], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    folders = []
+    write = warc.write_archive
+    monkeypatch.setattr(warc, "write_archive", lambda responses, path: (folders.append(path), write(responses, path)))
+    assert sorted(r.record_type for r in queries.archived_pages(spark, str(tmp_path)).collect()) == ["response", "revisit"]
+    lines = [r.value.strip() for r in spark.read.text(folders[0]).collect()]
+    assert [line for line in lines if line.startswith("WARC-Payload-Digest")] == [f"WARC-Payload-Digest: {warc.digest_label(page.encode())}"] * 2
+
+
 def plain_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
