@@ -16,35 +16,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.arrow import map_texts, rows_of
+from meterlake.llm.components import connected_components
 from meterlake.session import shared_dir
 
 MARKS = re.compile(r"(?:[ \t]*>)+ ?")
+BLANK_LINE = re.compile(r"\n\s*\n")
 #: Lines that introduce a quote, in English, German, French and Spanish.
 INTRODUCTION = re.compile(r"(On|Am|Le|El) .{1,200}(wrote|schrieb.*|a écrit|escribió) ?:\s*")
 
 
-def split_levels(text: str | None) -> list[str]:
-    """What a message wrote itself, followed by the first passage quoted at each deeper level.
+def split_levels(text: str | None) -> list[list[str]]:
+    """The runs of lines that a message wrote itself, followed by those quoted at each deeper level.
 
-    A level that is skipped is empty.  Only the first run of quoted lines at a
-    level counts as its passage, as later ones answer the same original.
+    A level that is skipped has no runs.  A run ends where the level changes.
     """
-    levels: dict[int, list[str]] = {0: []}
-    closed: set[int] = set()
+    levels: list[list[list[str]]] = [[[]]]
     before = 0
     for line in (text or "").split("\n"):
         marks = MARKS.match(line)
         level = marks[0].count(">") if marks else 0
-        rest = line[marks.end() :] if marks else line
         if level != before:
-            closed.update(k for k in (before,) if k)
-            above = levels.get(before)
+            above = levels[before][-1]
             if level > before and above and INTRODUCTION.fullmatch(above[-1].strip()):
                 above.pop()
+            levels.extend([] for _ in range(level + 1 - len(levels)))
+            levels[level].append([])
             before = level
-        if level not in closed:
-            levels.setdefault(level, []).append(rest)
-    return ["\n".join(levels.get(k, [])) for k in range(max(levels) + 1)]
+        levels[level][-1].append(line[marks.end() :] if marks else line)
+    return [["\n".join(run) for run in runs] for runs in levels]
+
+
+def passages_of(runs: list[str]) -> list[str]:
+    """The runs of a level and the paragraphs in them, without those that have no text."""
+    return [p for run in runs for p in (run, *BLANK_LINE.split(run)) if p.strip()]
 
 
 def passage_hash(*passages: str) -> bytes | None:
@@ -53,6 +57,13 @@ def passage_hash(*passages: str) -> bytes | None:
     return xxhash.xxh3_128_digest("\n".join(words).encode()) if words[0] else None
 
 
+def hashes_of(runs: list[str], whole: str, deeper: str) -> list[bytes]:
+    """Hashes of a level's text with the text one level deeper, of the text alone, and of its parts; none without text."""
+    if not whole.strip():
+        return []
+    return list(dict.fromkeys([passage_hash(whole, deeper), *map(passage_hash, dict.fromkeys([whole, *passages_of(runs)]))]))
+
+
 def conversation_starts(parents: DataFrame) -> DataFrame:
     """The first message above every reply, as ``id`` and ``conversation_id``.
 
@@ -76,6 +87,18 @@ def conversation_starts(parents: DataFrame) -> DataFrame:
         starts = arrived.unionByName(rising)
 
 
+def joined_conversations(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Conversations that further ``links`` between messages join, as ``first`` and the smaller ``joined``.
+
+    ``starts`` has the first message above every reply, ``links`` the columns ``id`` and ``other``.
+    """
+    ends = links
+    for end in links.columns:
+        above = starts.select(F.col("id").alias(end), F.col("conversation_id").alias("start"))
+        ends = ends.join(above, end, "left").withColumn(f"{end}_start", F.coalesce("start", end)).drop("start")
+    return connected_components(ends.select("id_start", "other_start")).toDF("first", "joined")
+
+
 def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """Put every message into its conversation, without the text it quotes.
 
@@ -85,9 +108,14 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
     answers one with a smaller id, and ordering a conversation by id puts every
     reply after what it answers.
 
-    A quote names its original by the quoted text together with the text quoted
-    one level deeper, and by the quoted text alone where that finds nothing.
-    Among messages that cannot be told apart this way, the smallest id is the
+    A quote names its original by all text quoted at its level together with the
+    text quoted one level deeper, by the text of its level alone, or by a single
+    run or paragraph, as replies leave out parts and write between others.
+    Quotes that only one message fits, or one with the same deeper quotes, go
+    before ambiguous ones, then shallower levels before deeper ones.  The first
+    quote in that order that finds an earlier message gives the parent.  Further
+    originals join their conversations to the reply's if nothing else fits their
+    quotes.  Among messages that cannot be told apart, the smallest id is the
     original.  Quotes without an original, null and empty texts, and messages
     that quote nothing start conversations of their own.  Repeated rows give
     repeated result rows.
@@ -98,38 +126,58 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
 
     def each():
         def work(batch: pa.RecordBatch) -> dict:
-            out: dict = {"id": batch.column("id"), "own_text": [], "own": [], "own_after": [], "quoted": [], "quoted_after": []}
+            out: dict = {"id": batch.column("id"), "own_text": [], "own": [], "quotes": []}
             for text in batch.column("text"):
-                levels = [*split_levels((text.as_py() or b"").decode(errors="replace")), "", ""]
-                out["own_text"].append(levels[0].strip())
-                out["own"].append(passage_hash(levels[0]))
-                out["own_after"].append(passage_hash(*levels[:2]))
-                out["quoted"].append(passage_hash(levels[1]))
-                out["quoted_after"].append(passage_hash(*levels[1:3]))
+                levels = split_levels((text.as_py() or b"").decode(errors="replace"))
+                whole = ["\n".join(runs) for runs in levels] + [""]
+                out["own_text"].append(whole[0].strip())
+                out["own"].append(hashes_of(levels[0], *whole[:2]))
+                quotes = []
+                for k in range(1, len(levels))[:1]:
+                    found = hashes_of(levels[k], *whole[k : k + 2])
+                    deeper = bool(whole[k + 1].strip())
+                    quotes += [{"hash": h, "level": k, "deeper": deeper and not i} for i, h in enumerate(found)]
+                out["quotes"].append(quotes)
             return out
 
         return work
 
-    parsed = map_texts(rows, f"id {kind}, own_text string, own binary, own_after binary, quoted binary, quoted_after binary", each)
+    parsed = map_texts(rows, f"id {kind}, own_text string, own array<binary>, quotes array<struct<hash: binary, level: int, deeper: boolean>>", each)
     hashes = parsed.drop("own_text").checkpoint()
-    exact, loose = (
-        hashes.where(F.col(c).isNotNull()).groupBy(F.col(c).alias(q)).agg(F.min("id").alias(found))
-        for c, q, found in (("own_after", "quoted_after", "exact"), ("own", "quoted", "loose"))
+    # The first hash of a text covers the quotes below it and the second the whole text; the others are parts.
+    originals = (
+        hashes.select("id", F.posexplode("own").alias("place", "hash"))
+        .groupBy("hash")
+        .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min(F.when(F.col("place") < 2, F.col("id"))).alias("whole"))
     )
-    parents = (
-        hashes.where(F.col("quoted").isNotNull())
-        .join(exact, "quoted_after", "left")
-        .join(loose, "quoted", "left")
-        .select("id", F.when(F.col("exact") < F.col("id"), F.col("exact")).otherwise(F.when(F.col("loose") < F.col("id"), F.col("loose"))).alias("parent_id"))
-        .where(F.col("parent_id").isNotNull())
+    earlier = F.when(F.col("whole") < F.col("id"), F.col("whole")).when(F.col("first") < F.col("id"), F.col("first"))
+    single = F.col("first") == F.col("last")
+    found = (
+        hashes.select("id", F.posexplode("quotes").alias("place", "quote"))
+        .select("id", "place", "quote.*")
+        .join(originals, "hash")
+        .select("id", "place", "level", "deeper", single.alias("single"), earlier.alias("original"))
+        .where(F.col("original").isNotNull())
         .groupBy("id")
-        .agg(F.min("parent_id").alias("parent_id"))
+        .agg(
+            F.min(F.struct(~(F.col("single") | F.col("deeper")), "place", "original"))["original"].alias("parent_id"),
+            F.collect_set(F.when(F.col("single"), F.struct("level", "original"))).alias("others"),
+            F.collect_set(F.when(F.col("deeper"), F.col("level"))).alias("known"),
+        )
+        # An original with the same deeper quotes has their links itself.
+        .select("id", "parent_id", F.filter("others", lambda x: (x["original"] != F.col("parent_id")) & ~F.array_contains("known", x["level"] - 1)).alias("others"))
         .checkpoint()
     )
+    parents = found.select("id", "parent_id")
     groups = conversation_starts(parents)
-    return (
+    linked = (
         parsed.select("id", "own_text")
         .join(parents, "id", "left")
         .join(groups, "id", "left")
-        .select(F.col("id").alias(id_col), "parent_id", F.coalesce("conversation_id", "id").alias("conversation_id"), "own_text")
+        .select("id", "parent_id", F.coalesce("conversation_id", "id").alias("conversation_id"), "own_text")
     )
+    links = found.select("id", F.explode("others.original").alias("other"))
+    if not links.isEmpty():
+        joined = joined_conversations(groups, links)
+        linked = linked.join(joined, F.col("conversation_id") == F.col("first"), "left").withColumn("conversation_id", F.coalesce("joined", "conversation_id"))
+    return linked.select(F.col("id").alias(id_col), "parent_id", "conversation_id", "own_text")

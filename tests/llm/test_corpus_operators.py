@@ -241,6 +241,18 @@ def test_replies_join_the_messages_they_quote(spark):
     }
 
 
+def test_replies_between_quotes_find_their_originals(spark):
+    """A made-up exchange: answers between paragraphs, a quote of such an answer, and two originals in one reply."""
+    one = "Where do we meet?\n\nWho brings bread?\n\nWho brings tea?"
+    between = "> Who brings bread?\nI do.\n\n> Who brings tea?\nNobody yet."
+    full = "Then I will." + quoted(between)
+    other = "Is the hall free?"
+    both = "> Is the hall free?\nYes.\n> Where do we meet?\nThere."
+    rows = [(1, one), (2, between), (3, full), (4, other), (5, "Ask Ann." + quoted(other)), (6, both), (7, "Alone")]
+    found = {r.message_id: (r.parent_id, r.conversation_id) for r in quotes.link_quotes(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert found == {1: (None, 1), 2: (1, 1), 3: (2, 1), 4: (None, 1), 5: (4, 1), 6: (4, 1), 7: (None, 7)}
+
+
 def test_payload_digest_is_that_of_the_standard():
     assert warc.digest_label(b"") == "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
     assert hashlib.sha1(b"").hexdigest().startswith("da39a3ee")
