@@ -133,7 +133,7 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
                 out["own_text"].append(whole[0].strip())
                 out["own"].append(hashes_of(levels[0], *whole[:2]))
                 quotes = []
-                for k in range(1, len(levels))[:1]:
+                for k in range(1, len(levels)):
                     found = hashes_of(levels[k], *whole[k : k + 2])
                     deeper = bool(whole[k + 1].strip())
                     quotes += [{"hash": h, "level": k, "deeper": deeper and not i} for i, h in enumerate(found)]

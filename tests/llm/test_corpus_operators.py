@@ -253,6 +253,17 @@ def test_replies_between_quotes_find_their_originals(spark):
     assert found == {1: (None, 1), 2: (1, 1), 3: (2, 1), 4: (None, 1), 5: (4, 1), 6: (4, 1), 7: (None, 7)}
 
 
+def test_replies_to_missing_messages_join_deeper_quotes(spark):
+    """A made-up exchange of which one or two messages in a row are lost or blank."""
+    one = "Shall we meet?"
+    lost = "Yes." + quoted(one)
+    lost_too = "Good. Where?" + quoted(lost)
+    last = "By the oak." + quoted(lost_too)
+    rows = [(1, one), (2, " "), (3, "Fine, when?" + quoted(lost)), (5, last), (6, "See you." + quoted(last))]
+    found = {r.message_id: (r.parent_id, r.conversation_id) for r in quotes.link_quotes(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert found == {1: (None, 1), 2: (None, 2), 3: (1, 1), 5: (1, 1), 6: (5, 1)}
+
+
 def test_payload_digest_is_that_of_the_standard():
     assert warc.digest_label(b"") == "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
     assert hashlib.sha1(b"").hexdigest().startswith("da39a3ee")
