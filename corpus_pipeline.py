@@ -6,15 +6,17 @@ return the columns of ``documents``; the last returns token ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm import bpe, decontamination, language, passages, simhash
-from meterlake.llm.queries import default_vocabulary, table
+from meterlake.llm.queries import default_vocabulary, held_out, table
 from meterlake.session import new_work_dir, shared_dir
 
 BROADCAST_IDS = 1_000_000  # ids that every task may hold: 8 MB
-LEAST_SHARE = 0.1  # of a text's n-grams that its language must contain
+LEAST_SHARE = 0.1  # of a text's n-grams that its language must contain, where too few labelled documents show more
+USUAL = 0.99  # of a language's labelled documents that set the least share
+ENOUGH_TEXTS = 100  # labelled documents that show what is usual
 ENOUGH_GRAMS = 50  # shorter texts are too little evidence against a language
 
 
@@ -25,12 +27,33 @@ def _without(spark: SparkSession, docs: DataFrame, dropped: DataFrame) -> DataFr
     return docs.join(F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped, "doc_id", "left_anti")
 
 
+def least_shares(labelled: DataFrame) -> DataFrame:
+    """The ``least`` score of usual documents by ``lang_pred`` and ``length``, from those whose label is the language found.
+
+    Lengths with few labelled documents take the lowest of the language's other
+    lengths, or the lowest score of their own documents if that is less.
+    """
+    usual = F.percentile_approx("score", F.lit(1 - USUAL), F.lit(10_000))
+    by_length = labelled.where("lang = lang_pred").groupBy("lang_pred", "length").agg(usual.alias("usual"), F.count("*").alias("n"))
+    enough = F.when(F.col("n") >= ENOUGH_TEXTS, F.col("usual"))
+    lowest = F.coalesce(F.min(enough).over(Window.partitionBy("lang_pred")), F.lit(LEAST_SHARE))
+    return by_length.select("lang_pred", "length", F.coalesce(enough, F.least("usual", lowest)).alias("least"))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters and those in none of the languages that the labelled documents are in."""
-    filters = language.learn_filters(docs)
-    found = language.identify_languages(docs, filters)
-    foreign = (F.col("score") < LEAST_SHARE) & (F.col("n_grams") >= ENOUGH_GRAMS)
-    return _without(spark, docs, found.where((F.col("lang_pred") == language.UNDETERMINED) | foreign))
+    """Drop documents without letters and those in none of the languages that the labelled documents are in.
+
+    A text is in none of them if its best language contains clearly less of it
+    than of labelled documents of that language and about that length.  That is
+    measured on documents held out from learning, as learned ones score higher.
+    """
+    length = F.floor(F.log2("n_grams"))
+    tried = language.identify_languages(docs.where(held_out()), language.learn_filters(docs.where(~held_out())))
+    least = least_shares(tried.withColumn("length", length).join(docs.select("doc_id", "lang"), "doc_id"))
+    found = language.identify_languages(docs, language.learn_filters(docs)).withColumn("length", length)
+    judged = found.join(F.broadcast(least), ["lang_pred", "length"], "left")
+    foreign = (F.col("score") < F.coalesce("least", F.lit(LEAST_SHARE))) & (F.col("n_grams") >= ENOUGH_GRAMS)
+    return _without(spark, docs, judged.where((F.col("lang_pred") == language.UNDETERMINED) | foreign))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from meterlake.llm import bpe, decontamination, language, passages, toxicity
 from meterlake.llm.queries import RANKS, default_vocabulary
 
@@ -134,6 +135,19 @@ def test_languages_of_held_out_texts(spark):
     assert language.identify_languages(documents(spark, [(1, "text")]), nothing).first().lang_pred == "und"
 
 
+def test_texts_in_unlearned_languages_are_dropped(spark):
+    """The unlabelled texts are half in a language of which no labelled text exists, though it shares words with others."""
+    rng = random.Random(7)
+    own = {"en": "the house which stands there".split(), "fr": "la maison où était élève".split()}
+    dutch = "the huis welke stands daar naast onze school".split()
+    stray = lambda: " ".join("".join(rng.choices("bcdfghjk", k=5)) for _ in range(rng.randrange(4)))
+    rows = [(1000 * j + k, sentences(rng, words, 60) + " " + stray(), lang if k < 600 else None) for j, (lang, words) in enumerate(own.items()) for k in range(700)]
+    rows += [(5000 + k, sentences(rng, dutch, 60), None) for k in range(100)]
+    kept = {r.doc_id for r in corpus_pipeline.known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()}
+    assert not [k for k in kept if k >= 5000]
+    assert len(kept) >= 0.97 * 1400
+
+
 def test_toxicity_of_held_out_texts(spark):
     """The insults are made up."""
     rng = random.Random(6)
