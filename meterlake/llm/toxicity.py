@@ -24,7 +24,7 @@ BITS = 18
 def gram_counts(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of a text, ascending, and how often each occurs."""
     data = folded(text)
-    found = [(h >> np.uint64(64 - BITS)).astype(np.int32) for h in gram_hashes(data, GRAMS)] if len(data) >= max(GRAMS) else []
+    found = [(h >> np.uint64(64 - BITS)).astype(np.int32) for h in gram_hashes(data, GRAMS)] if len(data) >= min(GRAMS) else []
     return np.unique(np.concatenate([np.empty(0, np.int32), *found]), return_counts=True)
 
 

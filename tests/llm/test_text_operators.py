@@ -162,6 +162,10 @@ def test_toxicity_of_held_out_texts(spark):
     assert all(0 <= r.score < 0.3 for r in found if r.doc_id > 80)
 
 
+def test_short_words_have_the_grams_that_fit():
+    assert [int(toxicity.gram_counts(t)[1].sum()) for t in (None, b"a", b"ab", b"abc", b"abcd")] == [0, 0, 1, 3, 6]
+
+
 @pytest.mark.parametrize("labels,score", [([], 0.5), ([1, 1], 1.0), ([0], 0.0)])
 def test_toxicity_without_two_labels(spark, labels, score):
     rows = spark.createDataFrame([(k, "text of some length", v) for k, v in enumerate(labels)], "doc_id long, text string, toxic int")
