@@ -2,18 +2,19 @@
 
 Each query takes a session and the folder holding ``documents.parquet``,
 ``benchmark.parquet``, ``labels.parquet``, ``pages.parquet`` and
-``conversations.parquet``, and runs over the whole tables.
+``embeddings.parquet``, and runs over the whole tables.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import bpe, decontamination, language, passages, quality, sharding, simhash, toxicity, warc
+from meterlake.llm import bpe, centroids, decontamination, language, passages, products, quality, resampling, sharding, simhash, toxicity, warc
 from meterlake.session import new_work_dir, shared_dir
 
 #: Rank file below the tokenizer folder.
@@ -155,3 +156,30 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.shard_by_size(table(spark, tables_dir, "documents"), SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, its distance, and each cluster's inertia and final centroid."""
+    found = centroids.cluster_vectors(table(spark, tables_dir, "embeddings"))
+    path = new_work_dir(spark, "clusters")
+    found.assigned.write.parquet(path)
+    assigned = spark.read.schema(found.assigned.schema).parquet(path)
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    sums = {r[0]: r[1] for r in assigned.groupBy("cluster").agg(F.sum("distance")).collect()}
+    rows = [(c, inertia, sum(sums.values()), digests[c]) for c, inertia in sums.items()]
+    totals = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(totals), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def nearest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner products for every fiftieth one."""
+    found = products.top_products(table(spark, tables_dir, "embeddings"), F.col("id") % 50 == 0, count=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark texts."""
+    drawn = resampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), percent=25, least_words=20)
+    return drawn.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
