@@ -6,20 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, else NULL.
+def listed(text: Column) -> Column:
+    """The text as the elements of a JSON list, or NULL if that is no JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def is_object(text: Column, elements: Column) -> Column:
+    """Whether a text is exactly one JSON object, given its :func:`listed` form.
 
     Inside brackets, anything that follows the object breaks the list or
     lengthens it, so text after the object is not ignored.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    value = F.try_variant_get(listed, "$[0]", "variant")
-    return F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
+    alone = elements.isNotNull() & F.try_variant_get(elements, "$[1]", "variant").isNull()
+    return F.coalesce(alone & F.ltrim(F.translate(text, "\t\r\n", "   ")).startswith("{"), F.lit(False))
 
 
-def kind_of(value: Column, key: str) -> Column:
-    """The kind of a key's value in a JSON object: 'text', 'number' or 'other'; NULL if the key is absent."""
-    schema = F.schema_of_variant(F.try_variant_get(value, f"$.{key}", "variant"))
-    number = schema.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
-    return F.when(schema == "STRING", F.lit("text")).when(number, F.lit("number")).when(schema.isNotNull(), F.lit("other"))
+def holds_text(elements: Column, key: str) -> Column:
+    """Whether the value of a key is a text, given the object's :func:`listed` form."""
+    return F.schema_of_variant(F.try_variant_get(elements, f"$[0].{key}", "variant")) == "STRING"

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterlake.functions.json import json_object, kind_of
+from meterlake.functions.json import holds_text, is_object, listed
 from meterlake.schemas import PAYLOAD_FIELDS, PAYLOAD_KEYS, SNAPSHOT_SCHEMA
 
 # Raw text of the meter id and of every required key.  Everything else in the
@@ -25,6 +25,8 @@ RAW_SCHEMA = T.StructType(
     [T.StructField("unique_id", T.StringType())]
     + [T.StructField(k, T.StringType()) for k in PAYLOAD_KEYS]
 )
+# A field of this type is read only from a number.
+NUMBER_SCHEMA = T.StructType([T.StructField(k, T.DoubleType()) for k in PAYLOAD_KEYS])
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -70,13 +72,14 @@ def parse_payload(snapshots: DataFrame) -> DataFrame:
     """
     # A one-element generator keeps the optimizer from repeating the parsing
     # for every one of the many fields that are read from its result.
-    texts = F.from_json("payload", RAW_SCHEMA)
-    df = snapshots.select("*", F.explode(F.array(F.struct(texts.alias("text"), json_object(F.col("payload")).alias("value")))).alias("_j"))
-    text, value = F.col("_j.text"), F.col("_j.value")
-    fields = [F.when(kind_of(value, "unique_id") == "text", text["unique_id"]).alias("unique_id")]
+    body = F.col("payload")
+    forms = F.struct(F.from_json(body, RAW_SCHEMA).alias("text"), F.from_json(body, NUMBER_SCHEMA).alias("number"), listed(body).alias("listed"))
+    df = snapshots.select("*", F.explode(F.array(forms)).alias("_j"))
+    text, number, elements = (F.col(f"_j.{form}") for form in ("text", "number", "listed"))
+    fields = [F.when(holds_text(elements, "unique_id"), text["unique_id"]).alias("unique_id")]
     for k in PAYLOAD_KEYS:
-        fields.append(F.when(kind_of(value, k) == "number", text[k]).otherwise(F.concat(F.lit('"'), text[k], F.lit('"'))).alias(k))
-    raw = F.explode(F.array(F.when(value.isNotNull(), F.struct(*fields)))).alias("_raw")
+        fields.append(F.when(number[k].isNotNull(), text[k]).otherwise(F.concat(F.lit('"'), text[k], F.lit('"'))).alias(k))
+    raw = F.explode(F.array(F.when(is_object(body, elements), F.struct(*fields)))).alias("_raw")
     return df.select("*", raw).withColumn("parsed", F.col("_raw").isNotNull()).drop("_j")
 
 
