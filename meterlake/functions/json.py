@@ -18,7 +18,7 @@ def is_object(text: Column, elements: Column) -> Column:
     lengthens it, so text after the object is not ignored.
     """
     alone = elements.isNotNull() & F.try_variant_get(elements, "$[1]", "variant").isNull()
-    return F.coalesce(alone & F.ltrim(F.translate(text, "\t\r\n", "   ")).startswith("{"), F.lit(False))
+    return F.coalesce(alone & text.rlike(r"^\s*\{"), F.lit(False))
 
 
 def holds_text(elements: Column, key: str) -> Column:

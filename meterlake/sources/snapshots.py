@@ -56,7 +56,10 @@ def _fit(raw: Column, dtype: T.DataType) -> Column:
     exact = raw.try_cast(wide)
     if isinstance(dtype, T.DecimalType):
         typed = raw.try_cast(dtype)
-        return F.when(typed.isNotNull() & (typed.cast(wide) == exact), typed)
+        # Few written places and no exponent: nothing can have been rounded, so the slow comparison is left out.
+        point = F.locate(".", raw)
+        plain = ((point == 0) | (F.length(raw) - point <= dtype.scale)) & ~raw.contains("e") & ~raw.contains("E")
+        return F.when(plain | (typed.cast(wide) == exact), typed)
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         integral = exact.isNotNull() & (exact == F.floor(exact))
         return F.when(integral, exact.try_cast(dtype))
