@@ -19,33 +19,24 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.arrow import map_texts, rows_of
 
-BASE = 0x9E3779B97F4A7C15 | 1
+BASES = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F  # of the hash that is compared, and of the one that picks a bucket
 MIX = np.uint64(0xD6E8FEB86659FD93)
-BATCH_WORDS = 2_000_000  # words hashed and grouped at once in a task
-CACHED_WORDS = 500_000  # distinct words whose hashes a task remembers
+BATCH_WINDOWS = 500_000  # grouped at once in a task
+BUCKETS_PER_TASK = 16
 
 REPEATED = "id long, window long"
 KEPT = "id long, n_words long, removed array<struct<start:int,end:int>>, kept_text string, others {others}"
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, worked out once per distinct word."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 class WindowHashes:
     """Rolling hashes of all windows in a sequence of word hashes, modulo 2**64."""
 
-    def __init__(self, window_words: int) -> None:
-        self.window = window_words
+    def __init__(self, window_words: int, base: int) -> None:
+        self.window, self.base = window_words, base
         self.up = self.down = np.ones(1, np.uint64)
 
     def of(self, words: np.ndarray) -> np.ndarray:
@@ -54,7 +45,7 @@ class WindowHashes:
             return np.empty(0, np.uint64)
         if len(self.up) < len(words):
             size = 1 << math.ceil(math.log2(len(words)))
-            self.up, self.down = (np.full(size, b, np.uint64) for b in (BASE, pow(BASE, -1, 1 << 64)))
+            self.up, self.down = (np.full(size, b, np.uint64) for b in (self.base, pow(self.base, -1, 1 << 64)))
             for powers in (self.up, self.down):
                 powers[0] = 1
                 np.multiply.accumulate(powers, out=powers)
@@ -66,6 +57,10 @@ class WindowHashes:
         return hashes ^ (hashes >> np.uint64(32))
 
 
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint32)
+
+
 def _pack(ids: np.ndarray) -> bytes:
     """Ascending ids as differences, stored byte plane by byte plane so that the shuffle's compression removes the zeros."""
     return np.diff(ids, prepend=np.int64(0)).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -76,8 +71,8 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<i8").ravel())
 
 
-def _windows_by_bucket(ids: np.ndarray, hashes: list[np.ndarray], buckets: int) -> Iterator[tuple[int, bytes, bytes, bytes, bytes]]:
-    """Group one batch's windows for the shuffle.
+def _windows_by_bucket(ids: list[int], hashes: list[np.ndarray], homes: list[np.ndarray], buckets: int) -> Iterator[tuple[int, bytes, bytes, bytes, bytes]]:
+    """Group one batch's windows for the shuffle; ``homes`` are their buckets.
 
     Within the batch only the smallest document of a window needs the corpus's
     verdict; the others are known to repeat.  So a passage that very many
@@ -85,17 +80,14 @@ def _windows_by_bucket(ids: np.ndarray, hashes: list[np.ndarray], buckets: int)
     dealt out by document instead, evenly over the buckets.
     """
     by_id = np.argsort(ids, kind="stable")
-    owner = np.repeat(ids[by_id], [len(hashes[i]) for i in by_id])
-    values = np.concatenate([hashes[i] for i in by_id])
+    owner = np.repeat(np.array(ids, np.int64)[by_id], [len(hashes[i]) for i in by_id])
+    values, home = (np.concatenate([x[i] for i in by_id]) for x in (hashes, homes))
     order = np.argsort(values, kind="stable")
-    values, owner = values[order], owner[order]
-    start = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-    smallest = np.repeat(owner[start], np.diff(np.append(start, len(values))))
-    known = owner > smallest
-    opened = np.zeros(len(values), bool)
-    opened[start] = True
-    home = ((values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-    spread = ((owner.astype(np.uint64) * MIX >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    values, owner, home = values[order], owner[order], home[order]
+    opened = np.concatenate([[True], values[1:] != values[:-1]])
+    start = np.flatnonzero(opened)
+    known = owner > np.repeat(owner[start], np.diff(np.append(start, len(values))))
+    spread = _bucket(owner.astype(np.uint64) * MIX, buckets)
     parts = []
     for chosen, bucket in ((opened, home), (known, spread)):
         h, o, b = values[chosen], owner[chosen], bucket[chosen]
@@ -168,38 +160,42 @@ def remove_repeated_passages(
     window are kept whole.  The columns named in ``keep`` are returned too, the
     others ignored.
 
-    Windows are compared by 64-bit hashes, so among ``n`` distinct windows about
-    ``n * n / 2**65`` pairs would be taken for equal.  They are shuffled in
-    binary blocks, one group of blocks for each ``bucket_bytes`` of text, so a
-    task's memory does not grow with the corpus.
+    Windows are equal if two independent hashes agree: one of 64 bits, and one
+    that picks the bucket they meet in.  Buckets grow in number with the corpus,
+    one for each ``bucket_bytes`` of text, so a task's memory does not grow and
+    false matches stay rare: less than one is expected in 10**13 windows.
     """
+    spark = documents.sparkSession
     size = documents.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = max(1, math.ceil(size / bucket_bytes))
     rows = rows_of(documents, id_col, text_col).withColumn("id", F.col("id").cast("long"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, windows = WordHashes(), WindowHashes(window_words)
+        windows, places = (WindowHashes(window_words, base) for base in BASES)
         ids: list[int] = []
         hashes: list[np.ndarray] = []
+        homes: list[np.ndarray] = []
         held = 0
 
         def blocks() -> pa.RecordBatch:
-            out = list(_windows_by_bucket(np.array(ids, np.int64), hashes, buckets))
-            ids.clear()
-            hashes.clear()
+            out = list(_windows_by_bucket(ids, hashes, homes, buckets))
+            for held_back in (ids, hashes, homes):
+                held_back.clear()
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), *[pa.binary()] * 4])], ["bucket", "hashes", "owners", "known_hashes", "known_owners"]
             )
 
         for batch in batches:
             for key, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                own = np.unique(windows.of(words.of((text.as_py() or b"").split())))
+                words = word_hashes((text.as_py() or b"").split())
+                own, first = np.unique(windows.of(words), return_index=True)
                 if key is None or not len(own):
                     continue
                 ids.append(key)
                 hashes.append(own)
+                homes.append(_bucket(places.of(words)[first], buckets))
                 held += len(own)
-                if held >= BATCH_WORDS:
+                if held >= BATCH_WINDOWS:
                     yield blocks()
                     held = 0
         if ids:
@@ -207,6 +203,7 @@ def remove_repeated_passages(
 
     repeated = (
         rows.mapInArrow(hashed, "bucket int, hashes binary, owners binary, known_hashes binary, known_owners binary")
+        .repartition(max(buckets // BUCKETS_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions"))), "bucket")
         .groupBy("bucket")
         .applyInArrow(_repeated, REPEATED)
         .groupBy("id")
@@ -214,7 +211,7 @@ def remove_repeated_passages(
     )
 
     def each():
-        words, windows = WordHashes(), WindowHashes(window_words)
+        windows = WindowHashes(window_words, BASES[0])
 
         def work(batch: pa.RecordBatch) -> dict:
             counts, removed, kept = [], [], []
@@ -223,7 +220,7 @@ def remove_repeated_passages(
                 parts = (text or b"").split()
                 spans: list[tuple[int, int]] = []
                 if known.is_valid:
-                    spans = covered_words(np.isin(windows.of(words.of(parts)), known.values.to_numpy().view(np.uint64)), window_words)
+                    spans = covered_words(np.isin(windows.of(word_hashes(parts)), known.values.to_numpy().view(np.uint64)), window_words)
                 counts.append(len(parts))
                 removed.append([{"start": a, "end": b} for a, b in spans])
                 kept.append(cut_words(text, spans) if spans else text)
