@@ -6,7 +6,7 @@ return the columns of ``documents``; the last returns token ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm import bpe, decontamination, language, passages, simhash
@@ -14,45 +14,40 @@ from meterlake.llm.queries import default_vocabulary, held_out, table
 from meterlake.session import new_work_dir, shared_dir
 
 BROADCAST_IDS = 1_000_000  # ids that every task may hold: 8 MB
-LEAST_SHARE = 0.1  # of a text's n-grams that its language must contain, where too few labelled documents show more
-USUAL = 0.99  # of a language's labelled documents that set the least share
-ENOUGH_TEXTS = 100  # labelled documents that show what is usual
-ENOUGH_GRAMS = 50  # shorter texts are too little evidence against a language
+ALLOWANCE = 4  # standard deviations that a document may score below those of known language
 
 
 def _without(spark: SparkSession, docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose ids are not in ``dropped``; few ids go to every task, many are joined by shuffle."""
     shared_dir(spark)
     dropped = dropped.select("doc_id").distinct().checkpoint()
-    return docs.join(F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped, "doc_id", "left_anti")
+    return docs.join(F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped, "doc_id", "left_anti").select(docs.columns)
 
 
-def least_shares(labelled: DataFrame) -> DataFrame:
-    """The ``least`` score of usual documents by ``lang_pred`` and ``length``, from those whose label is the language found.
+def usual_scores(labelled: DataFrame) -> DataFrame:
+    """The ``usual`` score of each ``lang_pred`` and its ``variance``, from documents whose label is the language found.
 
-    Lengths with few labelled documents take the lowest of the language's other
-    lengths, or the lowest score of their own documents if that is less.
+    One more document with score 0 is assumed for each language, so that few
+    labels allow much and many allow little.
     """
-    usual = F.percentile_approx("score", F.lit(1 - USUAL), F.lit(10_000))
-    by_length = labelled.where("lang = lang_pred").groupBy("lang_pred", "length").agg(usual.alias("usual"), F.count("*").alias("n"))
-    enough = F.when(F.col("n") >= ENOUGH_TEXTS, F.col("usual"))
-    lowest = F.coalesce(F.min(enough).over(Window.partitionBy("lang_pred")), F.lit(LEAST_SHARE))
-    return by_length.select("lang_pred", "length", F.coalesce(enough, F.least("usual", lowest)).alias("least"))
+    size, sums, squares = F.count("*") + 1, F.sum("score"), F.sum(F.col("score") ** 2)
+    usual = sums / size
+    return labelled.where("lang = lang_pred").groupBy("lang_pred").agg(usual.alias("usual"), (squares / size - usual**2).alias("variance"))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters and those in none of the languages that the labelled documents are in.
 
     A text is in none of them if its best language contains clearly less of it
-    than of labelled documents of that language and about that length.  That is
-    measured on documents held out from learning, as learned ones score higher.
+    than of labelled documents.  What is clear depends on how much these differ,
+    which is measured on documents held out from learning, and on the text's
+    length, as a few n-grams say little.  Null and empty texts have no letters.
     """
-    length = F.floor(F.log2("n_grams"))
     tried = language.identify_languages(docs.where(held_out()), language.learn_filters(docs.where(~held_out())))
-    least = least_shares(tried.withColumn("length", length).join(docs.select("doc_id", "lang"), "doc_id"))
-    found = language.identify_languages(docs, language.learn_filters(docs)).withColumn("length", length)
-    judged = found.join(F.broadcast(least), ["lang_pred", "length"], "left")
-    foreign = (F.col("score") < F.coalesce("least", F.lit(LEAST_SHARE))) & (F.col("n_grams") >= ENOUGH_GRAMS)
+    usual = usual_scores(tried.join(docs.select("doc_id", "lang"), "doc_id"))
+    judged = language.identify_languages(docs, language.learn_filters(docs)).join(F.broadcast(usual), "lang_pred", "left")
+    by_chance = F.col("usual") * (1 - F.col("usual")) * language.GRAM / F.greatest("n_grams", F.lit(1))  # n-grams overlap
+    foreign = F.col("score") < F.col("usual") - ALLOWANCE * F.sqrt(F.greatest("variance", F.lit(0.0)) + by_chance)
     return _without(spark, docs, judged.where((F.col("lang_pred") == language.UNDETERMINED) | foreign))
 
 
@@ -65,12 +60,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def new_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 words that a document with a smaller id has; documents that lose all their words go."""
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    found = passages.remove_repeated_passages(docs, window_words=50, keep=others)
+    held = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("held"))  # their names may be any
+    found = passages.remove_repeated_passages(held, window_words=50, keep=["held"])
     lost = F.aggregate("removed", F.lit(0), lambda n, s: n + s["end"] - s["start"])
-    kept = found.where((F.size("removed") == 0) | (lost < F.col("n_words"))).withColumn("text", F.col("kept_text"))
+    text = F.col("kept_text").cast("string").alias("text")
+    kept = found.where((F.size("removed") == 0) | (lost < F.col("n_words")))
+    columns = {c: F.col("held")[c].alias(c) for c in others} | {"doc_id": F.col("doc_id"), "text": text}
     if "n_chars" in others:
-        kept = kept.withColumn("n_chars", F.when(F.size("removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return kept.select(docs.columns)
+        columns["n_chars"] = F.when(F.size("removed") > 0, F.length(text).cast("long")).otherwise(columns["n_chars"]).alias("n_chars")
+    return kept.select(*(columns[c] for c in docs.columns))
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
