@@ -10,12 +10,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+TEXTS_PER_BATCH = 1000
+BATCH_SIZE = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_batches(df: DataFrame) -> None:
+    """Limit the session's Arrow batches, as Spark counts their rows and not their bytes, and whole texts are long."""
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_SIZE)) <= TEXTS_PER_BATCH:
+        conf.set(BATCH_SIZE, TEXTS_PER_BATCH)
+
+
 def rows_of(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the id, as ``id``, and the text as UTF-8 bytes, as ``text``.
 
     Picking two columns keeps every other column, whatever its name, out of the
     scan and out of the way of an operator's own columns.
     """
+    limit_batches(df)
     return df.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
 
 

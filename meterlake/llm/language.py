@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.arrow import map_texts, rows_of
+from meterlake.llm.arrow import limit_batches, map_texts, rows_of
 from meterlake.llm.ngrams import bounded_sample, folded, gram_hashes
 
 UNDETERMINED = "und"
@@ -79,6 +79,7 @@ def learn_filters(
     another: less than ``stray_share`` times as common as where they are most
     common.  Rows without a language are ignored.
     """
+    limit_batches(examples)
     chosen = bounded_sample(examples.where(F.col(lang_col).isNotNull()), id_col, lang_col, texts_per_language)
 
     def count(batches):
