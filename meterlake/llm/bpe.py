@@ -158,12 +158,14 @@ class Encoder(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), np.int32)
 
 
-def encode_texts(documents: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(documents: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
     """Token ids of every text.
 
     Returns one row per document row: its id and ``token_ids``.  Special tokens
     are ordinary text.  A null or empty text has no tokens; bytes that are not
     UTF-8 are encoded as the replacement character.  Other columns are ignored.
+    ``decode`` adds ``decoded``, the bytes that the ids stand for, worked out in
+    the same pass (:func:`decode_ids` does so for stored ids).
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -173,12 +175,14 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, id_col: str = "do
         def work(batch: pa.RecordBatch) -> dict:
             ids = [encoder.encode((t.as_py() or b"").decode(errors="replace")) for t in batch.column("text")]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            return {"id": batch.column("id"), "token_ids": pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))}
+            out = {"id": batch.column("id"), "token_ids": pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))}
+            return out | ({"decoded": [shared.value.decode(x.tolist()) for x in ids]} if decode else {})
 
         return work
 
     rows = rows_of(documents, id_col, text_col)
-    return map_texts(rows, f"id {rows.schema['id'].dataType.simpleString()}, token_ids array<int>", each).withColumnRenamed("id", id_col)
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, token_ids array<int>" + ", decoded binary" * decode
+    return map_texts(rows, schema, each).withColumnRenamed("id", id_col)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:

@@ -22,7 +22,7 @@ from meterlake.llm.arrow import map_texts, rows_of
 BASES = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F  # of the hash that is compared, and of the one that picks a bucket
 MIX = np.uint64(0xD6E8FEB86659FD93)
 BATCH_WINDOWS = 500_000  # grouped at once in a task
-BUCKETS_PER_TASK = 16
+BUCKETS_PER_TASK = 64
 
 REPEATED = "id long, window long"
 KEPT = "id long, n_words long, removed array<struct<start:int,end:int>>, kept_text string, others {others}"
@@ -102,12 +102,17 @@ def _windows_by_bucket(ids: list[int], hashes: list[np.ndarray], homes: list[np.
 
 def _repeated(table: pa.Table) -> pa.Table:
     """The windows of one bucket that also start in a smaller document, with each document that has to drop them."""
-    columns = {c: table.column(c).to_pylist() for c in ("hashes", "owners", "known_hashes", "known_owners")}
-    values = np.frombuffer(b"".join(columns["hashes"]), "<u8")
-    owner = np.concatenate([_unpack(x) for x in columns["owners"]])
+
+    def joined(column: str) -> np.ndarray:
+        return np.frombuffer(b"".join(x.as_buffer() for x in table.column(column)), "<u8")
+
+    def unpacked(column: str) -> np.ndarray:
+        return np.concatenate([_unpack(x.as_buffer()) for x in table.column(column)])
+
+    values, owner = joined("hashes"), unpacked("owners")
     order = np.argsort(values, kind="stable")
     values, owner = values[order], owner[order]
-    found, holders = [np.frombuffer(b"".join(columns["known_hashes"]), "<u8")], [_unpack(x) for x in columns["known_owners"]]
+    found, holders = [joined("known_hashes")], [unpacked("known_owners")]
     if len(values):
         start = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
         smallest = np.repeat(np.minimum.reduceat(owner, start), np.diff(np.append(start, len(values))))
@@ -145,7 +150,7 @@ def remove_repeated_passages(
     text_col: str = "text",
     window_words: int = 50,
     keep: Sequence[str] = (),
-    bucket_bytes: int = 8 << 20,
+    bucket_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Remove every word that lies in a window which also starts in a document with a smaller id.
 

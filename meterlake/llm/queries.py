@@ -93,8 +93,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document's token ids and of the text decoded from them."""
-    known = default_vocabulary()
-    decoded = bpe.decode_ids(bpe.encode_texts(table(spark, tables_dir, "documents"), known), known)
+    decoded = bpe.encode_texts(table(spark, tables_dir, "documents"), default_vocabulary(), decode=True)
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

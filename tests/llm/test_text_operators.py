@@ -75,6 +75,8 @@ def test_tokens_equal_those_of_the_public_encoder(spark):
     decoded = bpe.decode_ids(bpe.encode_texts(documents(spark, texts), known), known)
     got = sorted((r.doc_id, r.token_ids, bytes(r.decoded)) for r in decoded.collect())
     assert got == sorted((i, public.encode_ordinary(t or ""), (t or "").encode()) for i, t in texts)
+    at_once = bpe.encode_texts(documents(spark, texts), known, decode=True).collect()
+    assert sorted((r.doc_id, r.token_ids, bytes(r.decoded)) for r in at_once) == got
 
 
 def test_perfect_hash_has_one_key_per_slot():
