@@ -79,8 +79,7 @@ def decontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def tokenized(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    known = default_vocabulary()
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, known), known)
+    decoded = bpe.encode_texts(docs, default_vocabulary(), decode=True)
     return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", F.col("decoded").cast("string").alias("text"))
 
 
