@@ -42,17 +42,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numeric import int_div, round_div_half_away, wh_to_kwh
+from meterlake.operators.battery_runs import IMPORT_DEN, OPTION, chunk_maps, chunk_sums, reading_balances
 from meterlake.session import new_work_dir
 
-IMPORT_DEN = 10000
+CHUNK_ROWS = 256  # readings; a batch of 10,000 chunks then takes about 80 MB of a task
 
 
 def prepare_scenarios(scenarios: DataFrame) -> DataFrame:
     """Scenario parameters in the integer units of the scan.
 
     Input columns: ``scenario_id``, ``battery_size_kwh``, ``charge_eff``,
-    ``discharge_eff``.  Efficiencies must be whole percentages in (0, 1] and
-    capacities whole Wh; anything else raises when the plan runs.
+    ``discharge_eff``, and ``meter_id`` where every meter has its own.
+    Efficiencies must be whole percentages in (0, 1] and capacities whole Wh;
+    anything else raises when the plan runs.
     """
     cp = (F.col("charge_eff") * 100).cast("long")
     dp = (F.col("discharge_eff") * 100).cast("long")
@@ -64,6 +66,7 @@ def prepare_scenarios(scenarios: DataFrame) -> DataFrame:
         & (cp > 0) & (cp <= 100) & (dp > 0) & (dp <= 100) & (cap_wh >= 0)
     )
     return scenarios.select(
+        *(c for c in ("meter_id",) if c in scenarios.columns),
         F.col("scenario_id").cast("long").alias("scenario_id"),
         F.col("battery_size_kwh").cast("decimal(5,1)").alias("battery_size_kwh"),
         F.when(exact, cp).otherwise(
@@ -95,11 +98,6 @@ def _identity(cap: Column) -> Column:
     return F.struct(F.lit(0).cast("long").alias("A"), F.lit(0).cast("long").alias("lo"), cap.alias("hi"))
 
 
-def _step(r: Column) -> Column:
-    """Signed step ``a`` of one reading (struct with ``u`` and ``v``)."""
-    return F.when(r["u"] > 0, r["u"]).otherwise(-r["v"])
-
-
 # ---------------------------------------------------------------- chunks
 
 
@@ -107,8 +105,10 @@ def _leaf_chunks(intervals: DataFrame, chunk_rows: int) -> DataFrame:
     """One row per meter and chunk of ``chunk_rows`` consecutive readings.
 
     ``steps`` holds, sorted by ``rn``, each reading's import and export step in
-    Wh (NULL as 0, resets negative).  ``imp_wh`` and ``exp_wh`` are their sums.
+    Wh (NULL as 0, resets negative), and its ``prev_timestamp`` if the intervals
+    have one.  ``imp_wh`` and ``exp_wh`` are the sums of the steps.
     """
+    times = [c for c in ("timestamp", "prev_timestamp") if c in intervals.columns]
     i_wh = (F.coalesce(F.col("import_kwh"), F.lit(0)) * 1000).cast("long")
     e_wh = (F.coalesce(F.col("export_kwh"), F.lit(0)) * 1000).cast("long")
     return (
@@ -116,7 +116,7 @@ def _leaf_chunks(intervals: DataFrame, chunk_rows: int) -> DataFrame:
         .groupBy("meter_id", "chunk")
         .agg(
             F.array_sort(
-                F.collect_list(F.struct("rn", "timestamp", i_wh.alias("i"), e_wh.alias("e")))
+                F.collect_list(F.struct("rn", *times, i_wh.alias("i"), e_wh.alias("e")))
             ).alias("steps"),
             F.sum(i_wh).alias("imp_wh"),
             F.sum(e_wh).alias("exp_wh"),
@@ -124,34 +124,6 @@ def _leaf_chunks(intervals: DataFrame, chunk_rows: int) -> DataFrame:
     )
 
 
-def _scaled(steps: Column, cp: Column, dp: Column) -> Column:
-    """Steps in scan units: ``u = cp*dp*e``, ``v = 10000*i``; negative steps move nothing."""
-    zero = F.lit(0).cast("long")
-    return F.transform(
-        steps,
-        lambda r: F.struct(
-            r["rn"].alias("rn"),
-            r["timestamp"].alias("timestamp"),
-            (F.greatest(r["e"], zero) * cp * dp).alias("u"),
-            (F.greatest(r["i"], zero) * IMPORT_DEN).alias("v"),
-            r["i"].alias("i"),
-            r["e"].alias("e"),
-        ),
-    )
-
-
-def _chunk_summary(steps: Column, cap: Column) -> Column:
-    def fold(acc: Column, r: Column) -> Column:
-        a = _step(r)
-        return F.struct(
-            (acc["A"] + a).alias("A"),
-            F.least(F.greatest(acc["lo"] + a, F.lit(0)), cap).alias("lo"),
-            F.least(F.greatest(acc["hi"] + a, F.lit(0)), cap).alias("hi"),
-        )
-
-    return F.aggregate(steps, _identity(cap), fold)
-
-
 def _chunk_starts(chunks: DataFrame, fanout: int, levels: int, initial: DataFrame | None = None) -> DataFrame:
     """Balance at the start of every chunk.
 
@@ -223,31 +195,22 @@ def levels_needed(leaves: DataFrame, fanout: int) -> int:
     return levels
 
 
-def _chunks_with_starts(
-    intervals: DataFrame,
-    scenarios: DataFrame,
-    chunk_rows: int,
-    fanout: int,
-    levels: int | None,
-    initial: DataFrame | None = None,
-) -> DataFrame:
-    leaves = written_leaves(intervals, chunk_rows)
+def _with_options(leaves: DataFrame, batteries: DataFrame, keys: list[str]) -> DataFrame:
+    """The chunks with the ``options`` that they share the ``keys`` with, so that no reading is repeated per battery."""
+    options = batteries.groupBy(*keys).agg(F.collect_list(F.struct(*OPTION)).alias("options"))
+    return leaves.join(options, keys) if keys else leaves.crossJoin(F.broadcast(options))
+
+
+def _chunks_with_starts(leaves: DataFrame, scenarios: DataFrame, fanout: int, levels: int | None, initial: DataFrame | None = None) -> DataFrame:
+    """The written leaf chunks with every battery's balance at their start."""
     if levels is None:
         levels = levels_needed(leaves, fanout)
-    scen = prepare_scenarios(scenarios)
-    steps = _scaled(F.col("steps"), F.col("cp"), F.col("dp"))
-    summaries = leaves.crossJoin(scen).select(
-        "meter_id", "scenario_id", "chunk", "cap", _chunk_summary(steps, F.col("cap")).alias("f")
-    )
+    batteries = prepare_scenarios(scenarios)
+    own = [c for c in ("meter_id",) if c in batteries.columns]
+    maps = chunk_maps(_with_options(leaves, batteries.withColumn("start", F.lit(0).cast("long")), own))
+    summaries = maps.select("meter_id", "scenario_id", "chunk", "cap", F.struct("A", "lo", "hi").alias("f"))
     starts = _chunk_starts(summaries, fanout, levels, initial)
-    # All of a chunk's starts meet its readings in one join; only then is the
-    # chunk repeated per scenario, so readings are never shuffled per scenario.
-    options = starts.join(scen, "scenario_id").groupBy("meter_id", "chunk").agg(
-        F.collect_list(F.struct("scenario_id", "battery_size_kwh", "cp", "dp", "cap", "start")).alias("options")
-    )
-    return leaves.join(options, ["meter_id", "chunk"]).select(
-        "meter_id", "chunk", "imp_wh", "exp_wh", "steps", F.inline("options")
-    ).withColumn("steps", steps)
+    return _with_options(leaves, starts.join(batteries, [*own, "scenario_id"]), ["meter_id", "chunk"])
 
 
 # ---------------------------------------------------------------- operators
@@ -266,7 +229,7 @@ def capacity_sweep(intervals: DataFrame, scenarios: DataFrame) -> DataFrame:
 def scenario_sums(
     intervals: DataFrame,
     scenarios: DataFrame,
-    chunk_rows: int = 512,
+    chunk_rows: int = CHUNK_ROWS,
     fanout: int = 256,
     levels: int | None = None,
     initial: DataFrame | None = None,
@@ -274,41 +237,19 @@ def scenario_sums(
     """Exact per meter and scenario sums in scan units, and the end balance.
 
     Columns: ``meter_id, scenario_id, battery_size_kwh, cp, dp, imp_wh,
-    exp_wh`` (raw step sums in Wh), ``gi, ge`` (grid numerators) and ``S``
-    (balance after the last reading).  ``initial`` optionally gives each
-    meter and scenario a starting balance ``S0``.
+    exp_wh`` (raw step sums in Wh), ``gi, ge`` (grid numerators), ``served``
+    (demand met by the battery, in the units of ``gi``) and ``S`` (balance after
+    the last reading).  ``initial`` optionally gives each meter and scenario a
+    starting balance ``S0``.
     """
-    chunks = _chunks_with_starts(intervals, scenarios, chunk_rows, fanout, levels, initial)
-
-    def fold(acc: Column, r: Column) -> Column:
-        s = acc["S"]
-        return F.struct(
-            F.least(F.greatest(s + _step(r), F.lit(0)), F.col("cap")).alias("S"),
-            (acc["gi"] + F.greatest(r["v"] - s, F.lit(0))).alias("gi"),
-            (acc["ge"] + F.greatest(r["u"] - (F.col("cap") - s), F.lit(0))).alias("ge"),
-        )
+    return sums_of_chunks(written_leaves(intervals, chunk_rows), scenarios, fanout, levels, initial)
 
-    zero = F.lit(0).cast("long")
-    folded = chunks.select(
-        "meter_id",
-        "scenario_id",
-        "battery_size_kwh",
-        "cp",
-        "dp",
-        "chunk",
-        "imp_wh",
-        "exp_wh",
-        F.aggregate(
-            F.col("steps"), F.struct(F.col("start").alias("S"), zero.alias("gi"), zero.alias("ge")), fold
-        ).alias("t"),
-    )
-    return folded.groupBy("meter_id", "scenario_id", "battery_size_kwh", "cp", "dp").agg(
-        F.sum("imp_wh").alias("imp_wh"),
-        F.sum("exp_wh").alias("exp_wh"),
-        F.sum("t.gi").alias("gi"),
-        F.sum("t.ge").alias("ge"),
-        F.max_by("t.S", "chunk").alias("S"),
-    )
+
+def sums_of_chunks(leaves: DataFrame, scenarios: DataFrame, fanout: int = 256, levels: int | None = None, initial: DataFrame | None = None) -> DataFrame:
+    """:func:`scenario_sums` over chunks that :func:`written_leaves` has written, for runs that share them."""
+    folded = chunk_sums(_chunks_with_starts(leaves, scenarios, fanout, levels, initial))
+    sums = [F.sum(c).alias(c) for c in ("imp_wh", "exp_wh", "gi", "ge", "served")]
+    return folded.groupBy("meter_id", "scenario_id", "battery_size_kwh", "cp", "dp").agg(*sums, F.max_by("S", "chunk").alias("S"))
 
 
 def rounded_totals(sums: DataFrame, *keep: str) -> DataFrame:
@@ -332,7 +273,7 @@ def rounded_totals(sums: DataFrame, *keep: str) -> DataFrame:
 def scenario_totals(
     intervals: DataFrame,
     scenarios: DataFrame,
-    chunk_rows: int = 512,
+    chunk_rows: int = CHUNK_ROWS,
     fanout: int = 256,
     levels: int | None = None,
 ) -> DataFrame:
@@ -350,7 +291,7 @@ def scenario_totals(
 def balance_steps(
     intervals: DataFrame,
     scenarios: DataFrame,
-    chunk_rows: int = 128,
+    chunk_rows: int = CHUNK_ROWS,
     fanout: int = 256,
     levels: int | None = None,
     initial: DataFrame | None = None,
@@ -361,34 +302,11 @@ def balance_steps(
     i_wh, e_wh`` (the reading's steps in Wh, NULL as 0), ``S`` (balance after
     the reading, units ``1/(100*dp)`` Wh), ``gi`` (grid
     import numerator, per 10000 Wh) and ``ge`` (grid export numerator, per
-    ``cp*dp`` Wh).  Callers sum or pick these and round once.
+    ``cp*dp`` Wh).  Callers sum or pick these and round once.  A
+    ``prev_timestamp`` of the intervals is returned too.
     """
-    chunks = _chunks_with_starts(intervals, scenarios, chunk_rows, fanout, levels, initial)
-
-    def fold(acc: Column, r: Column) -> Column:
-        s = acc["S"]
-        out = F.struct(
-            r["timestamp"].alias("timestamp"),
-            r["i"].alias("i_wh"),
-            r["e"].alias("e_wh"),
-            F.least(F.greatest(s + _step(r), F.lit(0)), F.col("cap")).alias("S"),
-            F.greatest(r["v"] - s, F.lit(0)).alias("gi"),
-            F.greatest(r["u"] - (F.col("cap") - s), F.lit(0)).alias("ge"),
-        )
-        return F.struct(out["S"].alias("S"), F.concat(acc["rows"], F.array(out)).alias("rows"))
-
-    empty = F.array().cast(
-        "array<struct<timestamp:timestamp_ntz,i_wh:bigint,e_wh:bigint,S:bigint,gi:bigint,ge:bigint>>"
-    )
-    rows = chunks.select(
-        "meter_id",
-        "scenario_id",
-        "battery_size_kwh",
-        "cp",
-        "dp",
-        F.aggregate(F.col("steps"), F.struct(F.col("start").alias("S"), empty.alias("rows")), fold)["rows"].alias("rows"),
-    )
-    return rows.select("meter_id", "scenario_id", "battery_size_kwh", "cp", "dp", F.inline("rows"))
+    chunks = _chunks_with_starts(written_leaves(intervals, chunk_rows), scenarios, fanout, levels, initial)
+    return reading_balances(chunks, {c: "timestamp_ntz" for c in ("timestamp", "prev_timestamp") if c in intervals.columns})
 
 
 def balance_kwh(s: Column, dp: Column) -> Column:
