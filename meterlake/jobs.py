@@ -13,10 +13,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from meterlake.operators import approx, daily, energy, ingest, runs
+from meterlake.operators import approx, change_points, daily, energy, ingest, runs
 from meterlake.operators import counters as ctr
-from meterlake.plans import incremental, whatif
+from meterlake.plans import battery_choice, incremental, whatif
 from meterlake.plans.dashboard import dashboard
 from meterlake.schemas import (
     READING_SCHEMA,
@@ -248,6 +249,28 @@ def backfill_readings(spark: SparkSession, saved: DataFrame, readings_path: str)
     tables.append_new_keys(spark, readings_path, env.backfill_rows(saved), tables.READINGS)
 
 
+def restore_responses(spark: SparkSession, saved: DataFrame, readings_path: str, whatif_path: str, rejects_path: str) -> DataFrame:
+    """Adds what saved responses hold and the two tables lack; reports what each response gave.
+
+    Stored keys stay as they are, so a rerun adds nothing.  Unreadable and failed
+    responses go to the quarantine table, with the database's message.
+    """
+    staging = new_work_dir(spark, "responses")
+    env.sorted_out(saved).write.parquet(staging)  # so that each body is parsed once
+    responses = spark.read.parquet(staging)
+    bad = responses.where(F.col("outcome").isin("unreadable", "failed"))
+    bad.select("envelope_id", "fetched_at", "meter_id", "outcome", "message", "body").write.mode("append").parquet(rejects_path)
+    origin = T.StructField("envelope_id", T.LongType())
+    added = [
+        tables.append_new_keys(spark, path, env.rows_to_restore(responses, outcome), table, origin).select("envelope_id")
+        for outcome, path, table in [("readings", readings_path, tables.READINGS), ("battery", whatif_path, tables.WHATIF)]
+    ]
+    counts = added[0].unionByName(added[1]).groupBy("envelope_id").agg(F.count("*").alias("rows_added"))
+    found = F.coalesce(F.when(F.col("rows").isNotNull(), F.size("rows")), F.lit(0)).cast("long").alias("rows_found")
+    report = responses.select("envelope_id", "meter_id", "outcome", found).join(counts, "envelope_id", "left")
+    return report.withColumn("rows_added", F.coalesce("rows_added", F.lit(0)).cast("long"))
+
+
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.table_scan(spark, _path(tables_dir, "meter_readings"), new_work_dir(spark, "whatif"))
 
@@ -289,6 +312,14 @@ def fleet_scenario_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return whatif.fleet_scenario_summary(scenario_totals(spark, tables_dir))
 
 
+def battery_sizing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return battery_choice.battery_sizing(readings(spark, tables_dir))
+
+
+def battery_peak_whatif(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return battery_choice.battery_peak_whatif(readings(spark, tables_dir), default_scenarios(spark))
+
+
 def latest_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.latest_scenarios(battery_snapshots(spark, tables_dir))
 
@@ -336,6 +367,10 @@ def quarter_hour_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return energy.quarter_hour_energy(readings(spark, tables_dir))
 
 
+def load_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return change_points.load_change_points(readings(spark, tables_dir))
+
+
 def monthly_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return energy.monthly_statement(readings(spark, tables_dir))
 

@@ -130,18 +130,24 @@ def append_new_keys(
     path: str,
     rows: DataFrame,
     table: tuple[T.StructType, list[str], str] = READINGS,
-) -> None:
-    """Appends the rows of ``rows`` whose key is not yet in the table (one row per key)."""
+    origin: T.StructField | None = None,
+) -> DataFrame:
+    """Appends the rows of ``rows`` whose key is not yet in the table (one row per key) and returns them.
+
+    ``origin`` is a further column of ``rows`` that the returned rows keep and the table does not.
+    """
     schema, key, partition = table
     ensure_table(spark, path, schema, partition)
-    staged, touched = _stage(spark, rows, schema, partition)
+    full = T.StructType([*schema.fields, *([origin] if origin else [])])
+    staged, touched = _stage(spark, rows, full, partition)
     if not touched:
-        return
+        return staged
     existing = read_table(spark, path, schema).where(F.col(partition).isin(touched)).select(*key)
     # Worked out in full before the table changes, because the table is read for it.
-    fresh, found = _stage(spark, staged.join(existing, key, "left_anti"), schema, partition)
+    fresh, found = _stage(spark, staged.join(existing, key, "left_anti"), full, partition)
     if found:
-        fresh.write.mode("append").partitionBy(partition).parquet(path)
+        fresh.select(schema.fieldNames()).write.mode("append").partitionBy(partition).parquet(path)
+    return fresh
 
 
 def table_scan(spark: SparkSession, readings_path: str, whatif_path: str) -> DataFrame:
