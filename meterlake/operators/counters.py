@@ -76,6 +76,7 @@ def counter_deltas(
     ts: str = TS,
     import_col: str = IMPORT,
     export_col: str = EXPORT,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Interval import and export per reading, with the reading's position.
 
@@ -84,7 +85,8 @@ def counter_deltas(
     on a meter's first reading and whenever either of its two values is NULL: a
     NULL is never skipped over and no gap is filled.  A counter reset gives a
     negative step, kept as is.
-    ``rn`` numbers a meter's readings 1, 2, ... in time order.
+    ``rn`` numbers a meter's readings 1, 2, ... in time order.  ``keep`` may name
+    further columns of :func:`with_previous` to return.
     """
     df = with_previous(readings.select(key, ts, import_col, export_col), [import_col, export_col], key, ts)
     d_imp = F.col(import_col) - F.col(f"prev_{import_col}")
@@ -95,6 +97,7 @@ def counter_deltas(
         "rn",
         d_imp.cast("decimal(11,3)").alias("import_kwh"),
         d_exp.cast("decimal(11,3)").alias("export_kwh"),
+        *keep,
     )
 
 

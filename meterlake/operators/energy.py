@@ -24,10 +24,29 @@ STATEMENT_COUNTERS = {
 }
 
 
-def _micros(ts: Column) -> Column:
+def micros_of(ts: Column) -> Column:
+    """Microseconds since 1970 of a zone-free timestamp."""
     return F.timestamp_diff("MICROSECOND", ntz_lit(EPOCH), ts)
 
 
+def slot_start(slot: Column) -> Column:
+    """When a numbered quarter hour starts."""
+    return F.timestamp_add("MINUTE", slot * 15, ntz_lit(EPOCH))
+
+
+def over_slots(intervals: DataFrame) -> DataFrame:
+    """One row per interval and quarter hour ``slot`` that it reaches into.
+
+    Intervals go from ``start`` to ``end``, in microseconds; ``inside`` is how much
+    of the ``span`` lies in the slot.  One that ends where a slot begins does not
+    reach into it.
+    """
+    parts = intervals.withColumn("slot", F.explode(F.sequence(_slot(F.col("start")), _slot(F.col("end") - 1))))
+    begin = F.col("slot") * SLOT
+    inside = F.least(F.col("end"), begin + SLOT) - F.greatest(F.col("start"), begin)
+    return parts.withColumns({"inside": inside, "span": F.col("end") - F.col("start")})
+
+
 def _slot(micros: Column) -> Column:
     return F.floor(micros / F.lit(SLOT))
 
@@ -37,15 +56,11 @@ def _flows(readings: DataFrame, counter: str, name: str) -> DataFrame:
     values = readings.where(F.col(counter).isNotNull()).select("meter_id", "timestamp", counter)
     steps = with_previous(values, [counter]).where(F.col("prev_timestamp").isNotNull()).select(
         "meter_id",
-        _micros(F.col("prev_timestamp")).alias("start"),
-        _micros(F.col("timestamp")).alias("end"),
+        micros_of(F.col("prev_timestamp")).alias("start"),
+        micros_of(F.col("timestamp")).alias("end"),
         F.greatest(F.col(counter) - F.col(f"prev_{counter}"), F.lit(0)).cast("double").alias("energy"),
     )
-    # An interval that ends where a slot begins does not reach into it.
-    parts = steps.withColumn("slot", F.explode(F.sequence(_slot(F.col("start")), _slot(F.col("end") - 1))))
-    begin = F.col("slot") * SLOT
-    inside = F.least(F.col("end"), begin + SLOT) - F.greatest(F.col("start"), begin)
-    return parts.select("meter_id", "slot", (F.col("energy") * inside / (F.col("end") - F.col("start"))).alias(name))
+    return over_slots(steps).select("meter_id", "slot", (F.col("energy") * F.col("inside") / F.col("span")).alias(name))
 
 
 def quarter_hour_energy(readings: DataFrame) -> DataFrame:
@@ -56,7 +71,7 @@ def quarter_hour_energy(readings: DataFrame) -> DataFrame:
     into it.  ``readings`` counts the meter's rows in the slot, so 0 marks an
     estimate.  Slots run from a meter's first reading to its last.
     """
-    slots = readings.select("meter_id", _slot(_micros(F.col("timestamp"))).alias("slot"))
+    slots = readings.select("meter_id", _slot(micros_of(F.col("timestamp"))).alias("slot"))
     counted = slots.withColumn("readings", F.lit(1))
     spans = slots.groupBy("meter_id").agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
     every = spans.select("meter_id", F.explode(F.sequence("first", "last")).alias("slot"))
@@ -64,7 +79,7 @@ def quarter_hour_energy(readings: DataFrame) -> DataFrame:
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return together.groupBy("meter_id", "slot").agg(
         F.sum("import_kwh").alias("import_kwh"), F.sum("export_kwh").alias("export_kwh"), F.coalesce(F.sum("readings"), F.lit(0)).alias("readings")
-    ).select("meter_id", F.timestamp_add("MINUTE", F.col("slot") * 15, ntz_lit(EPOCH)).alias("slot_start"), "import_kwh", "export_kwh", "readings")
+    ).select("meter_id", slot_start(F.col("slot")).alias("slot_start"), "import_kwh", "export_kwh", "readings")
 
 
 def with_last_known(readings: DataFrame, columns: list[str]) -> DataFrame:
