@@ -16,22 +16,24 @@ from meterlake.operators import balance
 from meterlake.plans.incremental import STATE_COLUMNS, states_of
 from meterlake.schemas import READING_KEY, default_scenarios
 
-#: As written for each micro-batch; ``batch_id`` is the folder's.
+#: One row per meter and scenario.
 STATE_SCHEMA = (
     "meter_id string, date date, scenario_id long, battery_size_kwh decimal(5,1), cp long, dp long, last_ts timestamp_ntz, "
-    "last_imp decimal(10,3), last_exp decimal(10,3), imp_wh long, exp_wh long, gi long, ge long, S long, late_rows long, batch_id long"
+    "last_imp decimal(10,3), last_exp decimal(10,3), imp_wh long, exp_wh long, gi long, ge long, S long, late_rows long"
 )
 
 
 def apply_readings(batch: DataFrame, state: DataFrame | None = None, scenarios: DataFrame | None = None) -> DataFrame:
-    """The state after a batch of readings, applied per meter in time order.
+    """The state of the batch's meters after its readings, applied per meter in time order.
 
+    Other meters' states are neither returned nor worked out again.
     A row at or before its meter's last applied time, or a second one of the
     same time, is late: it is counted in ``late_rows`` and not applied.
     """
     scenarios = default_scenarios(batch.sparkSession) if scenarios is None else scenarios
     fresh, late = batch, batch.select("meter_id")
     if state is not None:
+        state = state.join(batch.select("meter_id").distinct(), "meter_id", "left_semi")
         last = state.groupBy("meter_id").agg(F.max("last_ts").alias("last_ts"), F.max("late_rows").alias("late_before"))
         fresh = batch.join(last.drop("late_before"), "meter_id", "left").where(F.col("last_ts").isNull() | (F.col("timestamp") > F.col("last_ts")))
     fresh = fresh.dropDuplicates(READING_KEY).checkpoint()
