@@ -72,14 +72,19 @@ def night_states(
     return kept.unionByName(fresh)
 
 
+def resumed(rows: DataFrame, base: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """The readings that follow saved states, led by each meter's last one before them, and the balances to start from."""
+    series = rows.select("meter_id", "timestamp", IMPORT, EXPORT)
+    if base is None:
+        return series, None
+    # That reading has no step of its own, and gives the next one its previous counters.
+    seeds = base.groupBy("meter_id").agg(*(F.first(c).alias(n) for c, n in zip(LAST, series.columns[1:])))
+    return series.unionByName(seeds), base.select("meter_id", "scenario_id", F.col("S").alias("S0"))
+
+
 def states_of(rows: DataFrame, scenarios: DataFrame, base: DataFrame | None) -> DataFrame:
     """Night states of the given readings, which follow the states in ``base``."""
-    series, initial = rows.select("meter_id", "timestamp", IMPORT, EXPORT), None
-    if base is not None:
-        # The last reading before the restart has no step of its own, and gives the next one its previous counters.
-        seeds = base.groupBy("meter_id").agg(*(F.first(c).alias(n) for c, n in zip(LAST, series.columns[1:])))
-        series = series.unionByName(seeds)
-        initial = base.select("meter_id", "scenario_id", F.col("S").alias("S0"))
+    series, initial = resumed(rows, base)
     steps = balance.balance_steps(counter_deltas(series), scenarios, initial=initial)
     nights = (
         steps.groupBy("meter_id", *OPTION, run_date_of(F.col("timestamp")).alias("date"))
