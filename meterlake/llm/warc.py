@@ -12,6 +12,7 @@ import base64
 import hashlib
 import zlib
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,10 @@ VERSION = b"WARC/1.1"
 NO_DATE = "1970-01-01T00:00:00Z"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNK_BYTES = 4096  # of the transfer framing
+GZIP = b"\x1f\x8b\x08"
+PIECE = 1 << 18  # bytes of a file that are uncompressed at once
+TOGETHER = 256  # records handed on at once
+KINDS = ["response", "revisit"]
 
 RECORD = "record_id string, record_type string, uri string, refers_to string, segment int, total_length long, block binary"
 
@@ -118,33 +123,79 @@ def write_archive(responses: DataFrame, path: str, date: str = NO_DATE, segment_
     rows.select(F.col("value").cast("string")).write.options(compression="gzip", lineSep="\r\n", maxRecordsPerFile=records_per_file).text(path)
 
 
-def parse_records(data: bytes) -> Iterator[dict]:
-    """The records of one WARC file, gzipped as a whole or record by record, or not at all."""
-    parts = []
-    while data[:2] == b"\x1f\x8b":
-        unzip = zlib.decompressobj(31)
-        parts.append(unzip.decompress(data) + unzip.flush())
-        data = unzip.unused_data
-    data = b"".join(parts) or data
-    at = data.find(b"WARC/")
+def inflated(data: bytes) -> Iterator[bytes | None]:
+    """The uncompressed text of a file piece by piece; None ends a compressed part, sound or not.
+
+    After a broken part, reading goes on with the next one that can be found.
+    """
+    at = 0 if data.startswith(GZIP) else -1
+    if at < 0:
+        yield from (data[i : i + PIECE] for i in range(0, len(data), PIECE))
     while at >= 0:
-        end = data.find(b"\r\n\r\n", at)
-        if end < 0:
-            return
-        lines = (line.partition(b":") for line in data[at:end].split(b"\r\n")[1:])
-        head = {k.strip().lower(): v.strip().decode(errors="replace") for k, _, v in lines}
-        size = int(head.get(b"content-length", 0))
-        origin = head.get(b"warc-segment-origin-id")
-        yield {
-            "record_id": (origin or head.get(b"warc-record-id", "")).strip("<>"),
-            "record_type": head.get(b"warc-type"),
-            "uri": head.get(b"warc-target-uri"),
-            "refers_to": head[b"warc-refers-to"].strip("<>") if b"warc-refers-to" in head else None,
-            "segment": int(head[b"warc-segment-number"]) if b"warc-segment-number" in head else None,
-            "total_length": int(head[b"warc-segment-total-length"]) if b"warc-segment-total-length" in head else None,
-            "block": data[end + 4 : end + 4 + size],
-        }
-        at = data.find(b"WARC/", end + 4 + size)
+        start, unzip = at, zlib.decompressobj(31)
+        try:
+            while at < len(data) and not unzip.eof:
+                given = data[at : at + PIECE]
+                yield unzip.decompress(given)
+                at += len(given) - len(unzip.unused_data)
+        except zlib.error:
+            pass
+        yield None
+        # A part that never ends may have taken the ones behind it for its own bytes.
+        at = data.find(GZIP, at if unzip.eof else start + 1)
+    yield None
+
+
+def _parsed(head: bytes) -> tuple[dict, int] | None:
+    """The fields of a record's header and the length of its block; None if a number in it is none."""
+    lines = (line.partition(b":") for line in head.split(b"\r\n")[1:])
+    fields = {k.strip().lower().decode(errors="replace"): v.strip().decode(errors="replace") for k, _, v in lines}
+    try:
+        segment, total, size = (int(fields[k]) if k in fields else None for k in ("warc-segment-number", "warc-segment-total-length", "content-length"))
+    except ValueError:
+        return None
+    if size is None or size < 0:
+        return None
+    record = {
+        "record_id": (fields.get("warc-segment-origin-id") or fields.get("warc-record-id", "")).strip("<>"),
+        "record_type": fields.get("warc-type"),
+        "uri": fields.get("warc-target-uri"),
+        "refers_to": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
+        "segment": segment,
+        "total_length": total,
+    }
+    return record, size
+
+
+def parse_records(data: bytes) -> Iterator[dict]:
+    """The records of one WARC file, gzipped as a whole or record by record, or not at all.
+
+    A record that is cut off, badly compressed or without a sound length is
+    left out, and the next one is read.
+    """
+    held = bytearray()
+    for piece in inflated(data):
+        held += piece or b""
+        at = held.find(b"WARC/")
+        while at >= 0:
+            end = held.find(b"\r\n\r\n", at)
+            found = _parsed(bytes(held[at:end])) if end >= 0 else None
+            start = end + 4
+            if end < 0 or (found and start + found[1] > len(held)):
+                if piece is not None:
+                    break  # the rest is still to come
+                start = at + 5 if end < 0 else start
+            elif found:
+                record, size = found
+                yield record | {"block": bytes(held[start : start + size])}
+                start += size
+            at = held.find(b"WARC/", start)
+        if piece is None:
+            held.clear()
+        elif at >= 0:
+            del held[:at]
+        else:
+            del held[:-4]  # a record may begin in its last bytes
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -154,17 +205,18 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     ``payload``, one row per record; the segments of a record are one row.  The
     payload is null if a segment is missing, the total length is wrong or the
     transfer framing is broken.  A segment that is stored twice counts once.
-    Only records that were split are shuffled.
+    Records of other types are left out, and so are those whose header or
+    compression is broken.  Only records that were split are shuffled.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column("content"):
-                rows = list(parse_records(data.as_py()))
-                yield pa.RecordBatch.from_pylist(rows, SCHEMA)
+                for rows in batched(parse_records(data.as_py()), TOGETHER):
+                    yield pa.RecordBatch.from_pylist(list(rows), SCHEMA)
 
     records = spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, RECORD)
-    whole = records.where(F.col("segment").isNull())
+    whole = records.where(F.col("segment").isNull() & F.col("record_type").isin(KINDS))
     joined = (
         records.where(F.col("segment").isNotNull())
         .groupBy("record_id")
@@ -177,6 +229,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("block", F.array_join("parts.block", "").cast("binary"))
         .withColumn("sound", (F.size("parts") == F.col("segment")) & (F.octet_length("block") == F.col("total_length")))
         .withColumn("block", F.when(F.col("sound"), F.col("block")))
+        .where(F.coalesce(F.col("record_type").isin(KINDS), F.lit(True)))  # unknown without the first segment
     )
     columns = ["record_id", "record_type", "uri", "refers_to", "block"]
 
