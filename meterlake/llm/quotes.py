@@ -12,7 +12,7 @@ import re
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.arrow import map_texts, rows_of
@@ -20,6 +20,7 @@ from meterlake.llm.components import connected_components
 from meterlake.session import shared_dir
 
 MARKS = re.compile(r"(?:[ \t]*>)+ ?")
+PARTS = 64  # ranges of ids
 BLANK_LINE = re.compile(r"\n\s*\n")
 #: Lines that introduce a quote, in English, German, French and Spanish.
 INTRODUCTION = re.compile(r"(On|Am|Le|El) .{1,200}(wrote|schrieb.*|a écrit|escribió) ?:\s*")
@@ -99,14 +100,57 @@ def joined_conversations(starts: DataFrame, links: DataFrame) -> DataFrame:
     return connected_components(ends.select("id_start", "other_start")).toDF("first", "joined")
 
 
+def id_parts(messages: DataFrame) -> Column:
+    """Which of ``PARTS`` ranges an ``id`` falls into, so that no hash or conversation is ever one task's work."""
+    least, most = messages.agg(F.min("id"), F.max("id")).first()
+    return F.coalesce(F.width_bucket("id", F.lit(least), F.lit(most), F.lit(PARTS)), F.lit(0)).alias("part")
+
+
+def nearest_originals(originals: DataFrame, asked: DataFrame, in_part: Column) -> DataFrame:
+    """The ``original`` of every quote: the last message before it that holds its hash, as its whole text if there is one.
+
+    ``single`` tells whether only one message has the hash.  Within a range of
+    ids a window finds the last original so far; a summary row per hash and range
+    carries those of earlier ranges on.
+    """
+    rows = originals.unionByName(asked, allowMissingColumns=True).select("*", in_part)
+    # At the same id quotes come first, as no message answers itself.
+    so_far = Window.partitionBy("hash", "part").orderBy("id", F.col("any").isNotNull()).rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = Window.partitionBy("hash")
+    before = everywhere.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("hash", "part").agg(F.min("any").alias("first"), F.max("any").alias("any"), F.max("whole").alias("whole")).select(
+        "hash",
+        "part",
+        (F.min("first").over(everywhere) == F.max("any").over(everywhere)).alias("single"),
+        *(F.max(c).over(before).alias(f"before_{c}") for c in ("whole", "any")),
+    )
+    near = rows.select("*", *(F.max(c).over(so_far).alias(f"near_{c}") for c in ("whole", "any"))).where(F.col("level").isNotNull())
+    original = F.coalesce("near_whole", "before_whole", "near_any", "before_any").alias("original")
+    return near.join(parts, ["hash", "part"]).select("id", "place", "level", "deeper", "single", original)
+
+
+def with_positions(messages: DataFrame, in_part: Column) -> DataFrame:
+    """Adds ``position``: 1, 2, 3 and so on through each conversation, every reply after what it answers."""
+    rows = messages.select("*", in_part)
+    sizes = rows.groupBy("conversation_id", "part").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("conversation_id").orderBy("part")) - F.col("n")
+    sizes = sizes.select("conversation_id", "part", before.alias("before"))
+    place = F.row_number().over(Window.partitionBy("conversation_id", "part").orderBy("id"))
+    placed = rows.withColumn("place", place).alias("message")
+    # Messages without an id have no conversation either, and are numbered together.
+    same = F.col("message.conversation_id").eqNullSafe(F.col("size.conversation_id")) & (F.col("message.part") == F.col("size.part"))
+    position = (F.col("before") + F.col("place")).alias("position")
+    return placed.join(sizes.alias("size"), same).select(*(f"message.{c}" for c in messages.columns), position)
+
+
 def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """Put every message into its conversation, without the text it quotes.
 
     Returns one row per message row: its id, ``parent_id`` (the message it
     answers, or null), ``conversation_id`` (the smallest id among all messages
-    linked by quotes) and ``own_text``.  Ids must grow with time: a message only
-    answers one with a smaller id, and ordering a conversation by id puts every
-    reply after what it answers.
+    linked by quotes), ``own_text`` and ``position``, its place in the
+    conversation, where every reply comes after what it answers.  Ids are
+    integers that grow with time: a message only answers one with a smaller id.
 
     A quote names its original by all text quoted at its level together with the
     text quoted one level deeper, by the text of its level alone, or by a single
@@ -115,8 +159,8 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
     before ambiguous ones, then shallower levels before deeper ones.  The first
     quote in that order that finds an earlier message gives the parent.  Further
     originals join their conversations to the reply's if nothing else fits their
-    quotes.  Among messages that cannot be told apart, the smallest id is the
-    original.  Quotes without an original, null and empty texts, and messages
+    quotes.  Among messages that cannot be told apart, the last one before
+    the reply is the original.  Quotes without an original, null and empty texts, and messages
     that quote nothing start conversations of their own.  Repeated rows give
     repeated result rows.
     """
@@ -144,19 +188,13 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
 
     parsed = map_texts(rows, f"id {kind}, own_text string, own array<binary>, quotes array<struct<hash: binary, level: int, deeper: boolean>>", each)
     hashes = parsed.drop("own_text").checkpoint()
+    in_part = id_parts(hashes)
     # The first hash of a text covers the quotes below it and the second the whole text; the others are parts.
-    originals = (
-        hashes.select("id", F.posexplode("own").alias("place", "hash"))
-        .groupBy("hash")
-        .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min(F.when(F.col("place") < 2, F.col("id"))).alias("whole"))
-    )
-    earlier = F.when(F.col("whole") < F.col("id"), F.col("whole")).when(F.col("first") < F.col("id"), F.col("first"))
-    single = F.col("first") == F.col("last")
+    own = hashes.select("id", F.posexplode("own").alias("place", "hash")).groupBy("hash", "id").agg(F.min("place").alias("place"))
+    originals = own.select("hash", "id", F.col("id").alias("any"), F.when(F.col("place") < 2, F.col("id")).alias("whole"))
+    asked = hashes.select("id", F.posexplode("quotes").alias("place", "quote")).select("id", "place", "quote.*")
     found = (
-        hashes.select("id", F.posexplode("quotes").alias("place", "quote"))
-        .select("id", "place", "quote.*")
-        .join(originals, "hash")
-        .select("id", "place", "level", "deeper", single.alias("single"), earlier.alias("original"))
+        nearest_originals(originals, asked, in_part)
         .where(F.col("original").isNotNull())
         .groupBy("id")
         .agg(
@@ -180,4 +218,4 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
     if not links.isEmpty():
         joined = joined_conversations(groups, links)
         linked = linked.join(joined, F.col("conversation_id") == F.col("first"), "left").withColumn("conversation_id", F.coalesce("joined", "conversation_id"))
-    return linked.select(F.col("id").alias(id_col), "parent_id", "conversation_id", "own_text")
+    return with_positions(linked.select("id", "parent_id", "conversation_id", "own_text"), in_part).withColumnRenamed("id", id_col)
