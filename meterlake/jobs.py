@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterlake.operators import approx, change_points, daily, energy, ingest, runs
+from meterlake.operators import approx, change_points, daily, energy, gap_fill, ingest, runs
 from meterlake.operators import counters as ctr
+from meterlake.operators import history as versions
 from meterlake.plans import battery_choice, incremental, whatif
 from meterlake.plans.dashboard import dashboard
 from meterlake.schemas import (
@@ -182,6 +183,10 @@ def device_time_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def readings_upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.readings_upsert_history(snapshots(spark, tables_dir))
+
+
 def snapshot_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.snapshot_dedupe(snapshots(spark, tables_dir))
 
@@ -367,6 +372,10 @@ def quarter_hour_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return energy.quarter_hour_energy(readings(spark, tables_dir))
 
 
+def gap_fill_by_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gap_fill.gap_fill_by_profile(readings(spark, tables_dir))
+
+
 def load_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_points.load_change_points(readings(spark, tables_dir))
 

@@ -51,16 +51,29 @@ def _slot(micros: Column) -> Column:
     return F.floor(micros / F.lit(SLOT))
 
 
-def _flows(readings: DataFrame, counter: str, name: str) -> DataFrame:
-    """What flows in each slot between successive values of one counter, as ``meter_id, slot, <name>``."""
+def counter_steps(readings: DataFrame, counter: str) -> DataFrame:
+    """What flowed between successive values of one counter, as ``meter_id, start, end, energy``; a fall gives 0."""
     values = readings.where(F.col(counter).isNotNull()).select("meter_id", "timestamp", counter)
-    steps = with_previous(values, [counter]).where(F.col("prev_timestamp").isNotNull()).select(
+    return with_previous(values, [counter]).where(F.col("prev_timestamp").isNotNull()).select(
         "meter_id",
         micros_of(F.col("prev_timestamp")).alias("start"),
         micros_of(F.col("timestamp")).alias("end"),
         F.greatest(F.col(counter) - F.col(f"prev_{counter}"), F.lit(0)).cast("double").alias("energy"),
     )
-    return over_slots(steps).select("meter_id", "slot", (F.col("energy") * F.col("inside") / F.col("span")).alias(name))
+
+
+def _flows(readings: DataFrame, counter: str, name: str) -> DataFrame:
+    """What flows in each slot between successive values of one counter, as ``meter_id, slot, <name>``."""
+    flow = F.col("energy") * F.col("inside") / F.col("span")
+    return over_slots(counter_steps(readings, counter)).select("meter_id", "slot", flow.alias(name))
+
+
+def reading_slots(readings: DataFrame) -> DataFrame:
+    """Every slot from a meter's first reading to its last, as ``meter_id, slot``, and once more with 1 in ``readings`` per reading."""
+    slots = readings.select("meter_id", _slot(micros_of(F.col("timestamp"))).alias("slot"))
+    spans = slots.groupBy("meter_id").agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
+    every = spans.select("meter_id", F.explode(F.sequence("first", "last")).alias("slot"))
+    return slots.withColumn("readings", F.lit(1)).unionByName(every, allowMissingColumns=True)
 
 
 def quarter_hour_energy(readings: DataFrame) -> DataFrame:
@@ -71,11 +84,7 @@ def quarter_hour_energy(readings: DataFrame) -> DataFrame:
     into it.  ``readings`` counts the meter's rows in the slot, so 0 marks an
     estimate.  Slots run from a meter's first reading to its last.
     """
-    slots = readings.select("meter_id", _slot(micros_of(F.col("timestamp"))).alias("slot"))
-    counted = slots.withColumn("readings", F.lit(1))
-    spans = slots.groupBy("meter_id").agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
-    every = spans.select("meter_id", F.explode(F.sequence("first", "last")).alias("slot"))
-    parts = [_flows(readings, IMPORT, "import_kwh"), _flows(readings, EXPORT, "export_kwh"), counted, every]
+    parts = [_flows(readings, IMPORT, "import_kwh"), _flows(readings, EXPORT, "export_kwh"), reading_slots(readings)]
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return together.groupBy("meter_id", "slot").agg(
         F.sum("import_kwh").alias("import_kwh"), F.sum("export_kwh").alias("export_kwh"), F.coalesce(F.sum("readings"), F.lit(0)).alias("readings")
