@@ -8,14 +8,18 @@ names the few windows that can end there, and a direct comparison decides.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.arrow import map_texts, rows_of
+from meterlake.session import shared_dir
 
 #: Bytes that belong to words: digits, lower-case letters and everything beyond ASCII.
 WORD_BYTES = {*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)}
@@ -25,7 +29,7 @@ BLOCK = 8  # bytes that are looked up at a time
 LANE = 256  # positions that one search pointer covers
 CHUNK = 4 << 20  # bytes of text searched at once
 
-HITS = "id {id}, n_words long, spans array<struct<start:int,end:int>>, items array<string>{text}"
+HITS = "id {id}, n_words long, spans array<struct<start:int,end:int>>, items array<string>"
 
 
 def fold_words(text: bytes | None) -> list[bytes]:
@@ -155,14 +159,13 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _search(documents: list[list[bytes]], windows: Windows) -> list[tuple[list[tuple[int, int]], set[str]]]:
-    """Hit word ranges and item ids of each document, given as folded words."""
-    text = b"\n".join(b" " + b" ".join(words) + b" " for words in documents)
-    buffer = np.frombuffer(text + bytes(BLOCK), np.uint8)
+def _search(documents: list[bytes], windows: Windows) -> list[tuple[list[tuple[int, int]], set[str]]]:
+    """Hit word ranges and item ids of each document, given as folded words with a space before and after each."""
+    buffer = np.frombuffer(b"\n".join(documents) + bytes(BLOCK), np.uint8)
     at, which = find_windows(buffer, windows)
     out: list[tuple[list[tuple[int, int]], set[str]]] = [([], set()) for _ in documents]
     if len(at):
-        first = np.cumsum([0, *(sum(map(len, w)) + max(len(w), 1) + 2 for w in documents)])[:-1]
+        first = np.cumsum([0, *(len(d) + 1 for d in documents)])[:-1]
         spaces = np.flatnonzero(buffer == 32)
         doc = np.searchsorted(first, at, "right") - 1
         word = np.searchsorted(spaces, at) - np.searchsorted(spaces, first[doc])
@@ -172,6 +175,44 @@ def _search(documents: list[list[bytes]], windows: Windows) -> list[tuple[list[t
     return out
 
 
+def compiled_blocks(items: DataFrame, window_words: int, block_bytes: int) -> list[Broadcast[Windows]]:
+    """Shift tables of all ``(item, text)`` rows, in blocks of about ``block_bytes`` of text.
+
+    Tasks compile the blocks side by side.  The driver then hands them on one at
+    a time and keeps none.
+    """
+    spark = items.sparkSession
+    shared_dir(spark)
+    items = items.dropna().distinct().checkpoint()
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = items.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(size // block_bytes + 1)))
+
+    def compiled(block: pa.Table) -> pa.Table:
+        windows = compile_windows(list(zip(block["item"].to_pylist(), block["text"].to_pylist())), window_words)
+        return pa.table({"windows": pa.array([pickle.dumps(windows)], pa.binary())})
+
+    ready = blocks.groupBy("block").applyInArrow(compiled, "windows binary").checkpoint()
+    return [spark.sparkContext.broadcast(pickle.loads(row.windows)) for row in ready.toLocalIterator()]
+
+
+def _in_turn(blocks: list[Broadcast[Windows]]) -> Iterator[Windows]:
+    """Every block; of several, a worker holds one at a time and loads it again from its disk when needed."""
+    for block in blocks:
+        yield block.value
+        if len(blocks) > 1 and hasattr(block, "_path"):
+            del block._value
+
+
+def _chunks(documents: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
+    """Successive documents of about ``CHUNK`` bytes together, with the position of the first."""
+    first = held = 0
+    for i, document in enumerate(documents):
+        held += len(document)
+        if held > CHUNK or i == len(documents) - 1:
+            yield first, documents[first : i + 1]
+            first, held = i + 1, 0
+
+
 def find_passages(
     documents: DataFrame,
     items: DataFrame,
@@ -180,7 +221,7 @@ def find_passages(
     item_col: str = "item_id",
     item_text_col: str = "text",
     window_words: int = 10,
-    block_bytes: int = 8 << 20,
+    block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Where documents repeat a window of consecutive words of a benchmark item.
 
@@ -194,58 +235,32 @@ def find_passages(
     count once, and an empty item table gives no hits.  Other columns of either
     table are ignored.
 
-    Items reach the executors in blocks of at most ``block_bytes`` of text (one
-    larger item is a block of its own); documents are searched for one block
-    after the other within the same task, so no shuffle is needed and any
+    Items are compiled in blocks of about ``block_bytes`` of text (a larger item
+    makes its block larger).  One pass over the documents searches each batch of
+    them for one block after the other, so documents are never shuffled and any
     number of items is searched in full.
     """
-    spark = documents.sparkSession
-    blocks: list[list[tuple[str, bytes]]] = [[]]
-    size = 0
-    chosen = items.select(F.col(item_col).cast("string"), F.col(item_text_col).cast("binary")).dropna()
-    for item, body in chosen.toLocalIterator():
-        if blocks[-1] and size + len(body) > block_bytes:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((item, bytes(body)))
-        size += len(body)
-
-    out = rows_of(documents, id_col, text_col)
-    kind = out.schema["id"].dataType.simpleString()
-    for k, block in enumerate(blocks):
-        compiled = spark.sparkContext.broadcast(compile_windows(block, window_words))
-        last = k == len(blocks) - 1
-
-        def each(compiled=compiled, last=last):
-            def work(batch: pa.RecordBatch) -> dict:
-                columns = batch.to_pydict()
-                texts = columns["text"]
-                earlier = list(zip(columns["spans"], columns["items"])) if "spans" in columns else [([], [])] * len(texts)
-                counts, spans, found = [], [], []
-                group: list[list[bytes]] = []
-                held = 0
-
-                def flush() -> None:
-                    for ranges, ids in _search(group, compiled.value) if group else []:
-                        before = earlier[len(spans)]
-                        merged = merge_spans(ranges + [(x["start"], x["end"]) for x in before[0]])
-                        spans.append([{"start": a, "end": b} for a, b in merged])
-                        found.append(sorted(ids.union(before[1])))
-                    group.clear()
-
-                for text in texts:
-                    words = fold_words(text)
-                    counts.append(len(words))
-                    group.append(words)
-                    held += len(text or b"")
-                    if held > CHUNK:
-                        flush()
-                        held = 0
-                flush()
-                out = {"id": batch.column("id"), "n_words": counts, "spans": spans, "items": found}
-                return out if last else out | {"text": batch.column("text")}
-
-            return work
-
-        out = map_texts(out, HITS.format(id=kind, text="" if last else ", text binary"), each)
-    return out.withColumnRenamed("id", id_col)
+    chosen = items.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("binary").alias("text"))
+    blocks = compiled_blocks(chosen, window_words, block_bytes)
+
+    def each():
+        def work(batch: pa.RecordBatch) -> dict:
+            texts, counts = [], []
+            for text in batch.column("text"):
+                words = fold_words(text.as_py())
+                texts.append(b" " + b" ".join(words) + b" ")
+                counts.append(len(words))
+            ranges: list[list[tuple[int, int]]] = [[] for _ in texts]
+            found: list[set[str]] = [set() for _ in texts]
+            for windows in _in_turn(blocks):
+                for first, chunk in _chunks(texts):
+                    for i, (spans, ids) in enumerate(_search(chunk, windows), first):
+                        ranges[i] += spans
+                        found[i] |= ids
+            spans = [[{"start": a, "end": b} for a, b in merge_spans(r)] for r in ranges]
+            return {"id": batch.column("id"), "n_words": counts, "spans": spans, "items": list(map(sorted, found))}
+
+        return work
+
+    rows = rows_of(documents, id_col, text_col)
+    return map_texts(rows, HITS.format(id=rows.schema["id"].dataType.simpleString()), each).withColumnRenamed("id", id_col)
