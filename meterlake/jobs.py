@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterlake.operators import approx, change_points, daily, energy, gap_fill, ingest, runs
+from meterlake.operators import approx, change_points, daily, energy, gap_fill, ingest, outages, runs
 from meterlake.operators import counters as ctr
 from meterlake.operators import history as versions
 from meterlake.plans import battery_choice, incremental, whatif
@@ -143,6 +143,19 @@ def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ctr.reading_gaps(readings(spark, tables_dir))
 
 
+def fleet_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outages.fleet_outages(readings(spark, tables_dir))
+
+
+def power_quantiles_by_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the day sketches by date, then answers the default range from them alone."""
+    path = new_work_dir(spark, "power-sketches")
+    sketches = approx.power_sketches(readings(spark, tables_dir))
+    sketches.hint("rebalance", "reading_date").write.partitionBy("reading_date").parquet(path)
+    first, end = DEFAULT_RANGE
+    return approx.power_quantiles_by_range(spark.read.schema(sketches.schema).parquet(path), first.date(), end.date() - dt.timedelta(days=1))
+
+
 def power_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.power_quantiles_approx(readings(spark, tables_dir))
 
