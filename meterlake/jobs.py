@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterlake.operators import approx, change_points, daily, energy, gap_fill, ingest, outages, runs
+from meterlake.operators import approx, change_points, daily, energy, gap_fill, ingest, outages, runs, thinning
 from meterlake.operators import counters as ctr
 from meterlake.operators import history as versions
 from meterlake.plans import battery_choice, incremental, whatif
@@ -107,6 +107,10 @@ def local_power_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.local_power_series(readings(spark, tables_dir))
 
 
+def power_curve_thinned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return thinning.power_curve_thinned(readings(spark, tables_dir))
+
+
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.daily_summary(readings(spark, tables_dir), "fixed")
 
