@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterlake.operators import approx, change_points, daily, energy, gap_fill, ingest, outages, runs, thinning
+from meterlake.operators import approx, change_points, daily, energy, gap_fill, ingest, load_shapes, outages, runs, thinning
 from meterlake.operators import counters as ctr
 from meterlake.operators import history as versions
 from meterlake.plans import battery_choice, incremental, whatif
@@ -397,6 +397,10 @@ def load_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_points.load_change_points(readings(spark, tables_dir))
 
 
+def load_shape_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_shapes.load_shape_groups(readings(spark, tables_dir))
+
+
 def monthly_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return energy.monthly_statement(readings(spark, tables_dir))
 
