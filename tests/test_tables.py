@@ -48,3 +48,11 @@ def test_new_table_scans_empty_and_typed(spark):
     df = tables.table_scan(spark, os.path.join(base, "r"), os.path.join(base, "w"))
     assert df.count() == 0
     assert df.columns == tables.DASHBOARD_COLUMNS
+
+
+def test_merge_shuffles_stored_rows_once(spark):
+    day = dt.datetime(2026, 1, 1)
+    old = reading(spark, [("A", day, "1", "10"), ("A", day, "1", "10"), ("B", day, "2", "11")])
+    merged = tables._merged(old, reading(spark, [("B", day, "3", "12")]), tables.READINGS[1], "reading_date")
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.meter_id, r.active_power_w) for r in merged.collect()) == [("A", 1), ("A", 1), ("B", 3)]
