@@ -12,6 +12,7 @@ from decimal import Decimal
 from meterlake.operators import ingest
 from meterlake.plans import incremental
 from meterlake.schemas import MEASURES_BEFORE_PEAK, READING_SCHEMA, SNAPSHOT_SCHEMA
+from meterlake.session import new_work_dir
 from meterlake.sources import tables
 from meterlake.sources.snapshots import snapshot_scan
 from meterlake.streaming import live
@@ -147,3 +148,19 @@ def test_what_if_counts_files_that_land_late_with_smaller_seq(spark, tmp_path):
     got = incremental.totals_on(states)
     assert {r.total_import_kwh for r in got.collect()} == {Decimal("53.000")}
     assert sorted(map(str, got.collect())) == sorted(map(str, full.collect()))
+
+
+def test_staged_snapshots_keep_only_rejected_payloads(spark):
+    rows = [(1, dt.datetime(2026, 3, 26, 18), payload()), (2, dt.datetime(2026, 3, 26, 19), "no object")]  # made up
+    kept = ingest.staged(ingest.validated(spark.createDataFrame(rows, SNAPSHOT_SCHEMA)))
+    assert {r.seq: r.payload for r in kept.collect()} == {1: None, 2: "no object"}
+
+
+def test_stream_logs_what_it_applied(spark):
+    folders = [new_work_dir(spark, name) for name in ("landing", "readings", "rejects", "ckpt")]
+    for seq in (5, 7, 6):
+        rows = [(seq, dt.datetime(2026, 3, 26, 18), payload(active_power_w=seq))]  # made up
+        spark.createDataFrame(rows, SNAPSHOT_SCHEMA).coalesce(1).write.mode("append").parquet(folders[0])
+        live.snapshot_ingest_stream(spark, *folders).awaitTermination()
+    assert [r.active_power_w for r in tables.read_table(spark, folders[1], READING_SCHEMA).collect()] == [7]
+    assert sorted(r.seq for r in spark.read.parquet(folders[1] + "_applied_seq").collect()) == [5, 7]
