@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from meterlake.operators import energy
 from meterlake.operators.load_shapes import day_shapes, load_shape_groups
 
 SCHEMA = "meter_id string, timestamp timestamp_ntz, total_power_import_kwh decimal(12,3), total_power_export_kwh decimal(12,3), reading_date date"
@@ -61,3 +62,9 @@ def test_days_that_have_no_shape(spark):
     assert day.parts == [416.0] * 24
     assert [r["shape"] for r in load_shape_groups(readings).collect()] == [1]
     assert load_shape_groups(readings.limit(0)).count() == 0
+
+
+def test_days_are_added_up_in_as_many_tasks_as_the_readings_need(spark, monkeypatch):
+    readings = spark.createDataFrame(planted()[0], SCHEMA)
+    monkeypatch.setattr(energy, "READINGS_PER_TASK", 100)
+    assert day_shapes(readings).rdd.getNumPartitions() == 9  # 867 readings
