@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from decimal import Decimal
 
 from meterlake.operators import ingest
@@ -164,3 +165,11 @@ def test_stream_logs_what_it_applied(spark):
         live.snapshot_ingest_stream(spark, *folders).awaitTermination()
     assert [r.active_power_w for r in tables.read_table(spark, folders[1], READING_SCHEMA).collect()] == [7]
     assert sorted(r.seq for r in spark.read.parquet(folders[1] + "_applied_seq").collect()) == [5, 7]
+
+
+def test_checks_are_short_enough_for_the_jvm_to_compile(spark, capsys):
+    rows = frame(spark, [(1, 0, payload())])
+    for checked in (snapshot_scan(rows), ingest.validated(rows)):
+        checked.explain("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) < 8000  # bytes; the JVM only interprets longer methods
